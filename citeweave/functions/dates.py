@@ -26,4 +26,4 @@ def parse_pub_date(c) -> Column:
     iso = F.when(s.rlike(FULL_DATE), F.regexp_extract(s, FULL_DATE, 1)) \
         .when(s.rlike(YEAR_MONTH), F.concat(s, F.lit("-01"))) \
         .when(s.rlike(YEAR_ONLY), F.concat(s, F.lit("-01-01")))
-    return F.try_to_date(iso, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(iso, "yyyy-MM-dd")

@@ -143,3 +143,13 @@ def quarantine_issues(flagged: DataFrame) -> DataFrame:
 
 def clean_records(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.size("_issues") == 0).drop("_issues")
+
+
+def union_parquet_exports(spark, paths: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Parquet exports projected by name, tagged with their position as shard."""
+    frames = [spark.read.parquet(p).select(*fields).withColumn("shard", F.lit(i))
+              for i, p in enumerate(paths)]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
