@@ -35,3 +35,17 @@ def semi_join_split_hot(rows: DataFrame, keys: DataFrame, key: str,
     hot_keys_kept = F.broadcast(keys.join(hot, key, "left_semi"))
     return (hot_rows.join(hot_keys_kept, key, how)
             .unionByName(cold_rows.join(keys, key, how)))
+
+
+def join_split_hot(rows: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                   max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+    """Join fact ``rows`` to ``dim`` (at most one row per ``key``) with hot keys split out.
+
+    The dim rows of the hot keys number at most ``max_hot``, so they are broadcast; all other
+    rows take the shuffle join.  ``how`` is ``inner`` or ``left``.
+    """
+    hot = F.broadcast(hot_keys(rows, key, max_hot))
+    hot_rows = rows.join(hot, key, "left_semi")
+    cold_rows = rows.join(hot, key, "left_anti")
+    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
+    return hot_rows.join(hot_dim, key, how).unionByName(cold_rows.join(dim, key, how))
