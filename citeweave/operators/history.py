@@ -46,9 +46,11 @@ def record_versions(records: DataFrame) -> DataFrame:
     """
     order = [F.col("exported_at").asc()] + [F.col(c).asc_nulls_last() for c in CONTENT_FIELDS]
     w = Window.partitionBy("uid").orderBy(*order)
-    content = F.struct(*CONTENT_FIELDS)
-    prev = F.lag(content).over(w)
-    first_of_run = prev.isNull() | ~prev.eqNullSafe(content)
+    same = F.lit(True)
+    for c in CONTENT_FIELDS:
+        same = same & F.lag(F.col(c)).over(w).eqNullSafe(F.col(c))
+    first_of_run = F.row_number().over(w) == 1
+    first_of_run = first_of_run | ~same
     marked = records.select("uid", "exported_at", *CONTENT_FIELDS,
                             F.when(first_of_run, 1).otherwise(0).alias("_start"))
     # a run starts where the content differs from the previous row's (null-safe)
