@@ -22,16 +22,17 @@ def read_tsv(spark: SparkSession, path: str, columns: Sequence[str] | None = Non
              quote: str | None = None) -> DataFrame:
     """Read one headered TSV with every column as a string.
 
-    ``columns`` fixes the schema explicitly (matched to the header by name); otherwise the
-    header decides and every column is a string.  ``quote=''`` turns quote handling off, for
-    exports whose titles may open with an unbalanced double quote.
+    Columns are found by their header names; with ``columns`` the result is exactly those
+    columns, as strings, in that order (a missing one fails the read).  ``quote=''`` turns
+    quote handling off, for exports whose titles may open with an unbalanced double quote.
     """
-    reader = spark.read.option("sep", "\t").option("header", "true").option("enforceSchema", "false")
+    reader = spark.read.option("sep", "\t").option("header", "true").option("inferSchema", "false")
     if quote is not None:
         reader = reader.option("quote", quote)
+    df = reader.csv(path)
     if columns:
-        reader = reader.schema(", ".join(f"`{c}` string" for c in columns))
-    return reader.csv(path)
+        df = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in columns])
+    return df
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
