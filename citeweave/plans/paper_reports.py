@@ -243,3 +243,26 @@ def citation_age_distribution(spark: SparkSession, tables_dir: str) -> DataFrame
     b = join_split_hot(a, cited_years, "cited_uid")
     return b.groupBy((F.col("y_citing") - F.col("y_cited")).cast("int").alias("age")) \
         .agg(F.count(F.lit(1)).alias("n_edges"))
+
+
+def review_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every labelled paper for being a Review, from its title embedding and citation counts.
+
+    Papers whose id ends in 0 or 1 are held out of training, so the held-out scores measure how
+    well the model generalises.
+    """
+    from citeweave.operators.embeddings import embed_titles
+    from citeweave.operators.learn import train_and_score
+    from citeweave.sources.tables import word_vectors
+    records = paper_records(spark, tables_dir)
+    kept = kept_paper_rows(records).where(F.col("doc_type").isNotNull())
+    feats = paper_features(records, citation_links(spark, tables_dir), cluster_assignments(spark, tables_dir))
+    emb = embed_titles(kept.select("uid", "title"), word_vectors(spark, tables_dir))
+    held_out = F.substring(F.col("uid"), -1, 1).isin("0", "1")
+    labelled = kept.select("uid", F.when(is_review("doc_type"), 1).otherwise(0).alias("label"),
+                           held_out.alias("held_out")) \
+        .join(feats.select("uid", "n_references", "n_citations"), "uid") \
+        .join(emb, "uid") \
+        .withColumn("in_training", ~F.col("held_out"))
+    scored = train_and_score(labelled.withColumn("label", F.col("label").cast("double")))
+    return scored.select("uid", F.col("label").cast("int"), "p_review", "held_out")
