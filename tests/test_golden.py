@@ -169,3 +169,12 @@ def test_weakly_connected_components(spark):
     edges = spark.createDataFrame(edge_list, "uid string, cited_uid string")
     got = {r["node_name"]: (r["component"], r["size"]) for r in G.weakly_connected_components(edges).collect()}
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 2), "e": ("d", 2), "f": ("f", 1)}
+
+
+def test_strongly_connected_components(spark):
+    # two cycles joined one way, a self-loop and a chain: only the cycles are reported
+    edge_list = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "e"), ("e", "d"),
+                 ("f", "f"), ("g", "a"), ("e", "h")]
+    edges = spark.createDataFrame(edge_list, "uid string, cited_uid string")
+    got = {r["node_name"]: (r["component"], r["size"]) for r in G.strongly_connected_components(edges).collect()}
+    assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 2), "e": ("d", 2)}
