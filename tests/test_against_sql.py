@@ -62,6 +62,7 @@ CASES = [
     ("title_reports", "embedding_cluster_cohesion", "EMBEDDING_CLUSTER_COHESION_SQL"),
     ("graph_reports", "vertex_index", "VERTEX_INDEX_SQL"),
     ("graph_reports", "export_pajek", "EXPORT_PAJEK_SQL"),
+    ("graph_reports", "citation_triangles", "CITATION_TRIANGLES_SQL"),
     ("stream_reports", "stream_citation_ingest", "STREAM_CITATION_INGEST_SQL"),
     ("stream_reports", "stream_in_degree", "STREAM_IN_DEGREE_SQL"),
     ("stream_reports", "stream_hourly_export_counts", "STREAM_HOURLY_EXPORT_COUNTS_SQL"),
