@@ -58,3 +58,21 @@ def test_review_classifier_generalises(spark, sf001):
     assert all(r["held_out"] == (r["uid"][-1] in "01") for r in rows)
     assert all(0.0 <= r["p_review"] <= 1.0 for r in rows)
     assert _auc([r["label"] for r in held], [r["p_review"] for r in held]) >= 0.8
+
+
+def test_near_duplicate_pairs_against_all_pairs(spark, sf0001):
+    from citeweave.plans import title_reports
+    emb = {r["uid"]: np.array(r["embedding"], dtype=np.float64)
+           for r in title_reports.embed_titles(spark, sf0001).collect()}
+    ids = sorted(u for u, v in emb.items() if np.any(v != 0))
+    m = np.array([emb[u] for u in ids])
+    m = m / np.linalg.norm(m, axis=1, keepdims=True)
+    sims = m @ m.T
+    truth = {(ids[i], ids[j]) for i in range(len(ids)) for j in range(i + 1, len(ids)) if sims[i, j] >= 0.95}
+    rows = title_reports.near_duplicate_title_pairs(spark, sf0001).collect()
+    got = {(r["uid_a"], r["uid_b"]) for r in rows}
+    assert len(got) == len(rows)
+    assert got <= truth
+    assert len(got & truth) >= 0.95 * len(truth)
+    pos = {u: i for i, u in enumerate(ids)}
+    assert all(abs(r["cosine"] - sims[pos[r["uid_a"]], pos[r["uid_b"]]]) < 1e-5 for r in rows)
