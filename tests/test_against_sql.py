@@ -63,6 +63,8 @@ CASES = [
     ("graph_reports", "vertex_index", "VERTEX_INDEX_SQL"),
     ("graph_reports", "export_pajek", "EXPORT_PAJEK_SQL"),
     ("graph_reports", "citation_triangles", "CITATION_TRIANGLES_SQL"),
+    ("graph_reports", "co_citation_pairs", "CO_CITATION_PAIRS_SQL"),
+    ("graph_reports", "bibliographic_coupling", "BIBLIOGRAPHIC_COUPLING_SQL"),
     ("stream_reports", "stream_citation_ingest", "STREAM_CITATION_INGEST_SQL"),
     ("stream_reports", "stream_in_degree", "STREAM_IN_DEGREE_SQL"),
     ("stream_reports", "stream_hourly_export_counts", "STREAM_HOURLY_EXPORT_COUNTS_SQL"),

@@ -178,3 +178,27 @@ def test_strongly_connected_components(spark):
     edges = spark.createDataFrame(edge_list, "uid string, cited_uid string")
     got = {r["node_name"]: (r["component"], r["size"]) for r in G.strongly_connected_components(edges).collect()}
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 2), "e": ("d", 2)}
+
+
+def test_shared_group_pairs_match_brute_force_with_heavy_groups(spark):
+    import itertools
+    import random
+    from collections import Counter
+    from citeweave.operators.pairs import shared_group_pairs
+    rnd = random.Random(7)
+    # made-up citations: group g0 is huge, others small, items drawn from a small pool
+    rows = [("g0", f"x{i}") for i in range(40)]
+    rows += [(f"g{k}", f"x{rnd.randrange(60)}") for k in range(1, 30) for _ in range(rnd.randrange(1, 8))]
+    rows += [("g1", f"x{i}") for i in range(0, 40, 3)] + [("g2", f"x{i}") for i in range(0, 40, 3)]
+    groups = {}
+    for g, x in set(rows):
+        groups.setdefault(g, set()).add(x)
+    truth = Counter()
+    for items in groups.values():
+        for a, b in itertools.combinations(sorted(items), 2):
+            truth[(a, b)] += 1
+    want = {p: n for p, n in truth.items() if n >= 2}
+    edges = spark.createDataFrame(rows + rows[:5], "g string, x string")
+    for limit in (3, 10, 1000):
+        got = {(r["a"], r["b"]): r["strength"] for r in shared_group_pairs(edges, "g", "x", max_light=limit).collect()}
+        assert got == want
