@@ -62,3 +62,52 @@ def record_versions(records: DataFrame) -> DataFrame:
     return versions.select(
         "uid", "version", F.col("exported_at").alias("valid_from"), nxt.alias("valid_to"),
         nxt.isNull().alias("is_current"), *CONTENT_FIELDS)
+
+
+class PaperTable:
+    """A paper table kept current by merging export batches, with a commit log for resuming.
+
+    Each merge writes a new version folder and then a commit marker naming the batch; the
+    current table is the version of the latest marker.  A batch whose marker exists is
+    skipped, so a rerun after a stop never applies a batch twice, and a crash before the
+    marker leaves the previous version current (the unfinished folder is never read).
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _committed(self) -> list[str]:
+        marks = self._path(f"{self.root}/_commits")
+        if not self._fs.exists(marks):
+            return []
+        return sorted(st.getPath().getName() for st in self._fs.listStatus(marks))
+
+    def current(self) -> DataFrame | None:
+        done = self._committed()
+        if not done:
+            return None
+        return self.spark.read.parquet(f"{self.root}/versions/{done[-1]}")
+
+    def apply(self, batch_id: str, batch: DataFrame) -> bool:
+        """Merge ``batch`` (raw paper records) unless ``batch_id`` was already applied.
+
+        Batch ids must sort in application order (for example zero-padded sequence numbers or
+        export timestamps).
+        """
+        if batch_id in self._committed():
+            return False
+        import uuid
+        merged = merge_latest(self.current(), batch.select(*_TABLE_COLUMNS))
+        merged.select(*_TABLE_COLUMNS).write.mode("errorifexists").parquet(f"{self.root}/versions/{batch_id}")
+        out = self._fs.create(self._path(f"{self.root}/_commits/{batch_id}"), False)
+        out.write(bytearray(uuid.uuid4().hex.encode()))
+        out.close()
+        return True
+
+
+_TABLE_COLUMNS = ["uid", "title", "pub_date", "doi", "title_source", "subject_extended",
+                  "subject_traditional", "doc_type", "exported_at"]

@@ -77,3 +77,35 @@ def test_pajek_file(spark, sf0001, exports):
     expected = [r[1] for r in sorted(duck(sf0001).execute(graph_reports.EXPORT_PAJEK_SQL).fetchall())]
     assert n == len(lines)
     assert lines == expected
+
+
+def test_paper_table_upserts_batches_and_resumes(spark, sf0001):
+    import tempfile
+    from citeweave.operators.history import PaperTable
+    from citeweave.plans import paper_reports
+    records = paper_records(spark, sf0001).drop("shard")
+    days = sorted({r["d"] for r in records.select(F.to_date("exported_at").alias("d")).distinct().collect()})
+    root = tempfile.mkdtemp(prefix="citeweave-upsert-")
+    table = PaperTable(spark, root)
+    for d in days[: len(days) // 2]:
+        assert table.apply(d.isoformat(), records.where(F.to_date("exported_at") == d))
+    # a rerun, as after a stop: applied batches are skipped, the rest go on
+    table = PaperTable(spark, root)
+    for d in days:
+        table.apply(d.isoformat(), records.where(F.to_date("exported_at") == d))
+    assert not table.apply(days[0].isoformat(), records.where(F.to_date("exported_at") == days[0]))
+    assert_matches_sql(table.current(), duck(sf0001), paper_reports.UPSERT_PAPER_METADATA_SQL)
+
+
+def test_embed_titles_command_checks_paths(spark, sf0001, tmp_out):
+    from citeweave.plans import embed_titles as job
+    from citeweave.plans.title_reports import EMBED_TITLES_SQL
+    papers = os.path.join(tmp_out, "papers.parquet")
+    build_papers.build_papers(spark, sf0001).write.parquet(papers)
+    out = os.path.join(tmp_out, "emb.parquet")
+    with pytest.raises(FileNotFoundError):
+        job.run(spark, os.path.join(tmp_out, "missing"), os.path.join(sf0001, "word_vectors.parquet"), out)
+    job.run(spark, papers, os.path.join(sf0001, "word_vectors.parquet"), out)
+    assert_matches_sql(spark.read.parquet(out), duck(sf0001), EMBED_TITLES_SQL)
+    with pytest.raises(FileExistsError):
+        job.run(spark, papers, os.path.join(sf0001, "word_vectors.parquet"), out)
