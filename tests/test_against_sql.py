@@ -11,6 +11,16 @@ import pytest
 from tests.helpers import assert_matches_sql, duck
 
 CASES = [
+    ("building_blocks", "drop_null_sentinel", "DROP_NULL_SENTINEL_SQL"),
+    ("building_blocks", "distinct_edges", "DISTINCT_EDGES_SQL"),
+    ("building_blocks", "citing_ids", "CITING_IDS_SQL"),
+    ("building_blocks", "cited_more_than_once", "CITED_MORE_THAN_ONCE_SQL"),
+    ("building_blocks", "union_distinct_ids", "UNION_DISTINCT_IDS_SQL"),
+    ("building_blocks", "dedupe_by_key", "DEDUPE_BY_KEY_SQL"),
+    ("building_blocks", "parse_pub_date", "PARSE_PUB_DATE_SQL"),
+    ("building_blocks", "drop_unclustered", "DROP_UNCLUSTERED_SQL"),
+    ("building_blocks", "network_summary", "NETWORK_SUMMARY_SQL"),
+    ("building_blocks", "encode_arcs", "ENCODE_ARCS_SQL"),
     ("build_citations", "build_citations", "BUILD_CITATIONS_SQL"),
     ("build_papers", "build_papers", "BUILD_PAPERS_SQL"),
     ("build_papers", "cluster_coverage", "CLUSTER_COVERAGE_SQL"),
