@@ -102,3 +102,18 @@ def test_stream_paper_upsert_matches_batch_upsert(spark, tables):
     path, con = tables
     assert_matches_sql(stream_reports.stream_paper_upsert(spark, path), con,
                        paper_reports.UPSERT_PAPER_METADATA_SQL)
+
+
+def test_prune_to_fixpoint_matches_repeated_sql_prune(spark, tables):
+    from citeweave.plans import edge_reports
+    path, con = tables
+    con.execute("""CREATE OR REPLACE TEMP TABLE fixpoint_edges AS SELECT DISTINCT uid, cited_uid FROM citation_links
+                   WHERE cited_uid IS NOT NULL AND cited_uid <> 'NULL'""")
+    while True:
+        before = con.execute("SELECT count(*) FROM fixpoint_edges").fetchone()[0]
+        con.execute("""CREATE OR REPLACE TEMP TABLE fixpoint_edges AS SELECT * FROM fixpoint_edges
+                       WHERE cited_uid IN (SELECT uid FROM fixpoint_edges)
+                          OR cited_uid IN (SELECT cited_uid FROM fixpoint_edges GROUP BY cited_uid HAVING count(*) >= 2)""")
+        if con.execute("SELECT count(*) FROM fixpoint_edges").fetchone()[0] == before:
+            break
+    assert_matches_sql(edge_reports.prune_to_fixpoint(spark, path), con, "SELECT uid, cited_uid FROM fixpoint_edges")
