@@ -20,7 +20,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from citeweave.operators import papers as P
-from citeweave.plans.sql_parts import CLUSTER_BY_NAME, DATED_PAPERS, KEPT_PAPERS
+from citeweave.plans.sql_parts import CLUSTER_BY_NAME, DATED_PAPERS
 from citeweave.sources.sinks import ensure_absent, write_new_parquet
 from citeweave.sources.tables import PAPER_FIELDS, cluster_assignments, paper_records
 from citeweave.sources.tsv import read_cluster_tsv, read_paper_tsv

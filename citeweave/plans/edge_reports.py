@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from citeweave.operators import citations as E
 from citeweave.operators.papers import kept_paper_rows, paper_ids
 from citeweave.operators.sketches import approx_distinct, heavy_hitters
-from citeweave.plans.build_citations import citation_network
 from citeweave.plans.sql_parts import CLEAN_EDGES, KEPT_PAPERS, PRUNED_EDGES
 from citeweave.sources.tables import citation_links, paper_records
 
