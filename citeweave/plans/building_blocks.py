@@ -119,3 +119,48 @@ def encode_arcs(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = citation_network(citation_links(spark, tables_dir))
     vertices, _ = G.vertex_index(edges)
     return G.encode_arcs(edges, vertices)
+
+
+SELECT_COLUMNS_SQL = """SELECT uid, title, pub_date, doi, title_source, subject_extended, subject_traditional
+FROM paper_records"""
+
+
+def select_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paper export rows projected by name to the seven fields the paper table keeps."""
+    from citeweave.sources.tables import PAPER_FIELDS
+    return paper_records(spark, tables_dir).select(*PAPER_FIELDS)
+
+
+RENAME_COLUMN_SQL = "SELECT node_id, node_name AS uid, cl, cl_top, flow FROM cluster_assignments"
+
+
+def rename_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster rows with the node name under the paper key's name, ready to join papers."""
+    from citeweave.sources.tables import cluster_assignments
+    return cluster_assignments(spark, tables_dir).withColumnRenamed("node_name", "uid")
+
+
+UNION_SHARDS_SQL = "SELECT uid, cited_uid, shard FROM citation_links"
+
+
+def union_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both exports' edge rows, each read on its own and combined by column name."""
+    from citeweave.sources.tsv import union_by_name
+    links = citation_links(spark, tables_dir)
+    shards = [r["shard"] for r in links.select("shard").distinct().orderBy("shard").collect()]
+    return union_by_name([links.where(F.col("shard") == s).select("uid", "cited_uid", "shard") for s in shards])
+
+
+ROW_COUNT_SQL = """SELECT 'citation_links' AS table_name, count(*) AS n_rows FROM citation_links
+UNION ALL SELECT 'paper_records', count(*) FROM paper_records
+UNION ALL SELECT 'cluster_assignments', count(*) FROM cluster_assignments
+UNION ALL SELECT 'word_vectors', count(*) FROM word_vectors"""
+
+
+def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of each input table, the first figure a preparation run logs."""
+    from citeweave.sources.tables import CITATION_LINKS, CLUSTER_ASSIGNMENTS, PAPER_RECORDS, WORD_VECTORS, read_table
+    from citeweave.sources.tsv import union_by_name
+    return union_by_name([read_table(spark, tables_dir, t).agg(F.count(F.lit(1)).alias("n_rows"))
+                          .select(F.lit(t).alias("table_name"), "n_rows")
+                          for t in (CITATION_LINKS, PAPER_RECORDS, CLUSTER_ASSIGNMENTS, WORD_VECTORS)])

@@ -11,6 +11,10 @@ import pytest
 from tests.helpers import assert_matches_sql, duck
 
 CASES = [
+    ("building_blocks", "select_columns", "SELECT_COLUMNS_SQL"),
+    ("building_blocks", "rename_column", "RENAME_COLUMN_SQL"),
+    ("building_blocks", "union_shards", "UNION_SHARDS_SQL"),
+    ("building_blocks", "row_count", "ROW_COUNT_SQL"),
     ("building_blocks", "drop_null_sentinel", "DROP_NULL_SENTINEL_SQL"),
     ("building_blocks", "distinct_edges", "DISTINCT_EDGES_SQL"),
     ("building_blocks", "citing_ids", "CITING_IDS_SQL"),
