@@ -70,18 +70,4 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
-def local_fs_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-__all__ = ["build_session", "checkpoint_dir", "scratch_path", "shuffle_partitions", "is_local",
-           "local_fs_path", "DEFAULT_CONF"]
+__all__ = ["build_session", "checkpoint_dir", "scratch_path", "shuffle_partitions", "DEFAULT_CONF"]
