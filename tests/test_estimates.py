@@ -76,3 +76,46 @@ def test_near_duplicate_pairs_against_all_pairs(spark, sf0001):
     assert len(got & truth) >= 0.95 * len(truth)
     pos = {u: i for i, u in enumerate(ids)}
     assert all(abs(r["cosine"] - sims[pos[r["uid_a"]], pos[r["uid_b"]]]) < 1e-5 for r in rows)
+
+
+def test_map_equation_codelength_matches_direct_formula(spark, sf0001):
+    import math
+    from citeweave.plans import graph_reports
+    from citeweave.plans.build_citations import BUILD_CITATIONS_SQL
+    con = duck(sf0001)
+    edges = con.execute(BUILD_CITATIONS_SQL).fetchall()
+    nodes = sorted({x for e in edges for x in e})
+    idx = {n: i for i, n in enumerate(nodes)}
+    n = len(nodes)
+    out = np.zeros(n)
+    for u, _ in edges:
+        out[idx[u]] += 1
+    src = np.array([idx[u] for u, _ in edges])
+    dst = np.array([idx[v] for _, v in edges])
+    p = np.full(n, 1.0 / n)
+    for _ in range(5000):
+        nxt = 0.15 / n + 0.85 * (np.bincount(dst, weights=p[src] / out[src], minlength=n) + p[out == 0].sum() / n)
+        done = np.abs(nxt - p).max() < 1e-16
+        p = nxt
+        if done:
+            break
+    top = dict(con.execute("""SELECT node_name, cl_top FROM (SELECT *, row_number() OVER
+        (PARTITION BY node_name ORDER BY node_id) AS rn FROM cluster_assignments) WHERE rn = 1""").fetchall())
+    module = [f"c{top[v]}" if v in top else f"n{v}" for v in nodes]
+
+    def f(x):
+        return x * math.log2(x) if x > 0 else 0.0
+
+    exits, flows = {}, {}
+    for i in range(n):
+        flows[module[i]] = flows.get(module[i], 0.0) + p[i]
+    for u, v in edges:
+        a, b = module[idx[u]], module[idx[v]]
+        if a != b:
+            exits[a] = exits.get(a, 0.0) + p[idx[u]] / out[idx[u]]
+    want = (f(sum(exits.values())) - 2 * sum(f(x) for x in exits.values()) - sum(f(x) for x in p)
+            + sum(f(exits.get(m, 0.0) + flows[m]) for m in flows))
+    got = graph_reports.map_equation_codelength(spark, sf0001).first()
+    assert got["n_modules"] == len(flows)
+    assert abs(got["codelength"] - want) <= 1e-3 * abs(want)
+    assert abs(got["one_module_codelength"] + sum(f(x) for x in p)) <= 1e-3 * abs(sum(f(x) for x in p))
