@@ -78,17 +78,18 @@ def validate_cluster_rows(clusters: DataFrame) -> DataFrame:
 
 
 def edge_modules(edges: DataFrame, members: DataFrame, src: str = "uid", dst: str = "cited_uid",
-                 inner: bool = True) -> DataFrame:
+                 inner: bool = True, hot: DataFrame | None = None) -> DataFrame:
     """Edges with the cl_top of both ends (``from_cl_top``, ``to_cl_top``).
 
     With ``inner`` only edges whose two ends have a cluster remain; otherwise a missing
-    cluster is null.  The cited side is where the hot ids are, so it joins with hot keys split.
+    cluster is null.  The cited side is where the hot ids are, so it joins with hot keys split
+    (``hot`` optionally names them, from a cheaper source than ``edges``).
     """
     how = "inner" if inner else "left"
     m_src = members.select(F.col("node").alias(src), F.col("cl_top").alias("from_cl_top"))
     m_dst = members.select(F.col("node").alias(dst), F.col("cl_top").alias("to_cl_top"))
     a = edges.join(m_src, src, how)
-    return join_split_hot(a, m_dst, dst, how)
+    return join_split_hot(a, m_dst, dst, how, hot=hot)
 
 
 def top_by_flow(clusters: DataFrame, k: int = 10, salt_buckets: int = 64) -> DataFrame:

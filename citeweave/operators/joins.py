@@ -26,10 +26,15 @@ def hot_keys(rows: DataFrame, key: str, max_hot: int = MAX_HOT_KEYS) -> DataFram
 
 
 def semi_join_split_hot(rows: DataFrame, keys: DataFrame, key: str,
-                        max_hot: int = MAX_HOT_KEYS, anti: bool = False) -> DataFrame:
-    """``rows`` semi (or anti) joined to the distinct ``keys`` on ``key``, hot keys split out."""
+                        max_hot: int = MAX_HOT_KEYS, anti: bool = False,
+                        hot: DataFrame | None = None) -> DataFrame:
+    """``rows`` semi (or anti) joined to the distinct ``keys`` on ``key``, hot keys split out.
+
+    ``hot`` may name the hot keys (column ``key``, at most ``max_hot`` rows) when a cheaper
+    source than ``rows`` knows them, such as raw export row counts.
+    """
     how = "left_anti" if anti else "left_semi"
-    hot = F.broadcast(hot_keys(rows, key, max_hot))
+    hot = F.broadcast(hot_keys(rows, key, max_hot) if hot is None else hot.limit(max_hot))
     hot_rows = rows.join(hot, key, "left_semi")
     cold_rows = rows.join(hot, key, "left_anti")
     hot_keys_kept = F.broadcast(keys.join(hot, key, "left_semi"))
@@ -38,14 +43,24 @@ def semi_join_split_hot(rows: DataFrame, keys: DataFrame, key: str,
 
 
 def join_split_hot(rows: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                   max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+                   max_hot: int = MAX_HOT_KEYS, hot: DataFrame | None = None) -> DataFrame:
     """Join fact ``rows`` to ``dim`` (at most one row per ``key``) with hot keys split out.
 
     The dim rows of the hot keys number at most ``max_hot``, so they are broadcast; all other
-    rows take the shuffle join.  ``how`` is ``inner`` or ``left``.
+    rows take the shuffle join.  ``how`` is ``inner`` or ``left``.  ``hot`` may name the hot
+    keys when a cheaper source than ``rows`` knows them.
     """
-    hot = F.broadcast(hot_keys(rows, key, max_hot))
+    hot = F.broadcast(hot_keys(rows, key, max_hot) if hot is None else hot.limit(max_hot))
     hot_rows = rows.join(hot, key, "left_semi")
     cold_rows = rows.join(hot, key, "left_anti")
     hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
     return hot_rows.join(hot_dim, key, how).unionByName(cold_rows.join(dim, key, how))
+
+
+def hot_targets(links: DataFrame, dst: str = "cited_uid", max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+    """The most cited ids by raw export rows: one column scanned, counts combined map-side.
+
+    Any edge table derived from these rows has the same hot targets, so this stands in for
+    counting the derived table again.
+    """
+    return hot_keys(links.select(dst).where(F.col(dst).isNotNull()), dst, max_hot)

@@ -12,6 +12,7 @@ from citeweave.functions.dates import parse_pub_date
 from citeweave.functions.text import is_review, subject_categories
 from citeweave.operators import clusters as C
 from citeweave.operators.frames import combine_one_row
+from citeweave.operators.joins import hot_targets
 from citeweave.operators.papers import kept_paper_rows, paper_ids
 from citeweave.plans.build_citations import citation_network
 from citeweave.plans.sql_parts import CLUSTER_BY_NAME, DATED_PAPERS, KEPT_PAPERS, PRUNED_EDGES
@@ -95,9 +96,10 @@ GROUP BY 1, 2"""
 
 
 def _network_with_modules(spark, tables_dir, inner: bool) -> DataFrame:
-    edges = citation_network(citation_links(spark, tables_dir))
+    links = citation_links(spark, tables_dir)
+    edges = citation_network(links)
     members = C.membership(cluster_assignments(spark, tables_dir))
-    return C.edge_modules(edges, members, inner=inner)
+    return C.edge_modules(edges, members, inner=inner, hot=hot_targets(links))
 
 
 def cluster_citation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,8 +137,8 @@ def large_clusters(spark: SparkSession, tables_dir: str, min_size: int = 100) ->
     big = clusters.groupBy("cl_top").agg(F.count(F.lit(1)).alias("_n")) \
         .where(F.col("_n") >= min_size).select("cl_top")
     members = C.membership(clusters).join(big, "cl_top", "left_semi")
-    edges = citation_network(citation_links(spark, tables_dir))
-    e = C.edge_modules(edges, members, inner=True)
+    links = citation_links(spark, tables_dir)
+    e = C.edge_modules(citation_network(links), members, inner=True, hot=hot_targets(links))
     return e.where(F.col("from_cl_top") == F.col("to_cl_top")) \
         .select(F.col("from_cl_top").alias("cl_top"), "uid", "cited_uid")
 

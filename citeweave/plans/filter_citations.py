@@ -18,7 +18,7 @@ import sys
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from citeweave.operators.joins import semi_join_split_hot
+from citeweave.operators.joins import hot_targets, semi_join_split_hot
 from citeweave.operators.papers import clustered_paper_ids
 from citeweave.plans.build_citations import citation_network
 from citeweave.plans.sql_parts import PRUNED_EDGES
@@ -33,19 +33,23 @@ SELECT uid, cited_uid FROM pruned WHERE uid IN (SELECT id FROM ids) AND cited_ui
 
 
 def restrict_to_ids(edges: DataFrame, ids: DataFrame, src: str = "uid",
-                    dst: str = "cited_uid") -> DataFrame:
-    """Edges whose two ends are both in ``ids`` (column ``id``, deduplicated here)."""
+                    dst: str = "cited_uid", hot: DataFrame | None = None) -> DataFrame:
+    """Edges whose two ends are both in ``ids`` (column ``id``, deduplicated here).
+
+    ``hot`` optionally names the hot cited ids (column ``dst``), known from the export rows.
+    """
     keys = ids.select("id").distinct()
     by_src = edges.join(keys.withColumnRenamed("id", src), src, "left_semi")
-    both = semi_join_split_hot(by_src, keys.withColumnRenamed("id", dst), dst)
+    both = semi_join_split_hot(by_src, keys.withColumnRenamed("id", dst), dst, hot=hot)
     return both.select(*edges.columns)
 
 
 def clustered_network(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pruned network restricted to papers with a record and cluster data."""
-    edges = citation_network(citation_links(spark, tables_dir))
+    links = citation_links(spark, tables_dir)
+    edges = citation_network(links)
     ids = clustered_paper_ids(paper_records(spark, tables_dir), cluster_assignments(spark, tables_dir))
-    return restrict_to_ids(edges, ids).select("uid", "cited_uid")
+    return restrict_to_ids(edges, ids, hot=hot_targets(links)).select("uid", "cited_uid")
 
 
 def filter_citations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from citeweave.functions.dates import parse_pub_date
 from citeweave.functions.text import is_review, normalise_title, subject_categories
 from citeweave.operators import citations as E
 from citeweave.operators.history import merge_latest, record_versions
-from citeweave.operators.joins import join_split_hot
+from citeweave.operators.joins import hot_targets, join_split_hot
 from citeweave.operators.papers import (cluster_rows_by_name, kept_paper_rows, quarantine_issues,
                                         validate_paper_records as flag_paper_records)
 from citeweave.plans.sql_parts import CLEAN_EDGES, CLUSTER_BY_NAME, DATED_PAPERS, KEPT_PAPERS, parsed_date
@@ -236,11 +236,12 @@ WHERE a.pdate IS NOT NULL AND b.pdate IS NOT NULL GROUP BY 1"""
 
 def citation_age_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Years between citing and cited publication over clean edges with both dates known."""
-    clean = E.clean_edges(citation_links(spark, tables_dir))
+    links = citation_links(spark, tables_dir)
+    clean = E.clean_edges(links)
     years = paper_years(paper_records(spark, tables_dir)).where(F.col("year").isNotNull())
     a = clean.join(years.withColumnRenamed("year", "y_citing"), "uid")
     cited_years = years.select(F.col("uid").alias("cited_uid"), F.col("year").alias("y_cited"))
-    b = join_split_hot(a, cited_years, "cited_uid")
+    b = join_split_hot(a, cited_years, "cited_uid", hot=hot_targets(links))
     return b.groupBy((F.col("y_citing") - F.col("y_cited")).cast("int").alias("age")) \
         .agg(F.count(F.lit(1)).alias("n_edges"))
 

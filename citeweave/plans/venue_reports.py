@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from citeweave.functions.dates import parse_pub_date
 from citeweave.functions.text import venue_key
 from citeweave.operators import citations as E
-from citeweave.operators.joins import join_split_hot
+from citeweave.operators.joins import hot_targets, join_split_hot
 from citeweave.operators.papers import kept_paper_rows
 from citeweave.plans.sql_parts import CLEAN_EDGES, DATED_PAPERS
 from citeweave.sources.tables import citation_links, paper_records
@@ -76,10 +76,11 @@ def venue_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     with_venue = papers.where(F.col("venue").isNotNull())
     items = with_venue.select("venue", F.explode(F.array(F.col("year") + 1, F.col("year") + 2)).alias("y")) \
         .groupBy("venue", "y").agg(F.count(F.lit(1)).alias("n_items"))
-    clean = E.clean_edges(citation_links(spark, tables_dir))
+    links = citation_links(spark, tables_dir)
+    clean = E.clean_edges(links)
     a = clean.join(papers.select("uid", F.col("year").alias("y")), "uid")
     cited = with_venue.select(F.col("uid").alias("cited_uid"), "venue", F.col("year").alias("y_cited"))
-    b = join_split_hot(a, cited, "cited_uid").where((F.col("y") - F.col("y_cited")).isin(1, 2))
+    b = join_split_hot(a, cited, "cited_uid", hot=hot_targets(links)).where((F.col("y") - F.col("y_cited")).isin(1, 2))
     cites = b.groupBy("venue", "y").agg(F.count(F.lit(1)).alias("n_citations"))
     out = items.join(cites, ["venue", "y"], "left")
     n = F.coalesce("n_citations", F.lit(0)).cast("long")
@@ -98,10 +99,11 @@ SELECT va AS venue, count(*) AS n_out, count(*) FILTER (WHERE va = vb) AS n_same
 def venue_self_citation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each venue's outgoing citations that go to papers of the same venue."""
     papers = paper_venues(paper_records(spark, tables_dir)).where(F.col("venue").isNotNull())
-    clean = E.clean_edges(citation_links(spark, tables_dir))
+    links = citation_links(spark, tables_dir)
+    clean = E.clean_edges(links)
     a = clean.join(papers.select("uid", F.col("venue").alias("va")), "uid")
     cited = papers.select(F.col("uid").alias("cited_uid"), F.col("venue").alias("vb"))
-    b = join_split_hot(a, cited, "cited_uid")
+    b = join_split_hot(a, cited, "cited_uid", hot=hot_targets(links))
     out = b.groupBy(F.col("va").alias("venue")).agg(
         F.count(F.lit(1)).alias("n_out"), F.count(F.when(F.col("va") == F.col("vb"), 1)).alias("n_same"))
     return out.withColumn("rate", F.col("n_same") / F.col("n_out"))
