@@ -50,6 +50,13 @@ class RoundStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Write the job's result, remove every other table this store wrote, and read it back."""
+        path = f"{self.root}/result"
+        result.write.mode("errorifexists").parquet(path)
+        self.close()
+        return self.spark.read.parquet(path)
+
     def close(self) -> None:
         """Remove every round table this store wrote (call once the result is materialised)."""
         for path in self.written + self.pinned:
