@@ -38,19 +38,24 @@ def blank_to_null(c) -> Column:
     return F.when(~is_blank(c), c)
 
 
+def strip(c) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
 def venue_key(c) -> Column:
     """Venue name trimmed and lower-cased; null, empty and NULL in any case mean no venue."""
-    v = F.lower(F.trim(_col(c)))
+    v = F.lower(strip(c))
     return F.when((v != "") & (v != "null"), v)
 
 
 def is_review(c) -> Column:
     """True for the document type Review (trimmed, any case); null when the type is null."""
-    return F.lower(F.trim(_col(c))) == F.lit("review")
+    return F.lower(strip(c)) == F.lit("review")
 
 
 def subject_categories(c) -> Column:
     """Distinct categories of a ';'-joined subject list, trimmed, without empty pieces and NULL."""
-    pieces = F.transform(F.split(_col(c), ";"), lambda p: F.trim(p))
+    pieces = F.transform(F.split(_col(c), ";"), strip)
     kept = F.filter(pieces, lambda p: (p != "") & (p != "NULL"))
     return F.array_distinct(F.coalesce(kept, F.array().cast("array<string>")))

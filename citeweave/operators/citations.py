@@ -77,8 +77,7 @@ def prune_once(edges: DataFrame, src: str = SRC, dst: str = DST) -> DataFrame:
     return edges.join(dropped, [src, dst], "left_anti").select(*edges.columns)
 
 
-def prune_to_fixpoint(edges: DataFrame, src: str = SRC, dst: str = DST,
-                      max_rounds: int = 1000) -> DataFrame:
+def prune_to_fixpoint(edges: DataFrame, src: str = SRC, dst: str = DST) -> DataFrame:
     """Repeat the prune until no edge is removed: the largest stable subset.
 
     Each round checkpoints the surviving edges to the session's checkpoint folder, so the
@@ -88,12 +87,11 @@ def prune_to_fixpoint(edges: DataFrame, src: str = SRC, dst: str = DST,
 
     checkpoint_dir(edges.sparkSession)
     current = edges.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         dropped = pruned_edges_dropped(current, src, dst).checkpoint()
         if dropped.isEmpty():
             return current
         current = current.join(dropped, [src, dst], "left_anti").select(*edges.columns).checkpoint()
-    raise RuntimeError(f"prune did not reach a fixed point in {max_rounds} rounds")
 
 
 def self_citations(links: DataFrame, src: str = SRC, dst: str = DST) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from citeweave.functions.dates import parse_pub_date
-from citeweave.functions.text import is_review, normalise_title, subject_categories
+from citeweave.functions.text import is_review, normalise_title, strip, subject_categories
 from citeweave.operators import citations as E
 from citeweave.operators.history import merge_latest, record_versions
 from citeweave.operators.joins import hot_targets, join_split_hot
@@ -106,7 +106,7 @@ def shard_metadata_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     long = rows.select("uid", "shard", F.explode(F.array(*[
         F.struct(F.lit(f).alias("field"), F.col(f).alias("val")) for f in CONFLICT_FIELDS])).alias("x"))
     enc = F.coalesce(F.concat(F.lit("v:"), F.col("x.val")), F.lit("n"))
-    fold = F.coalesce(F.concat(F.lit("v:"), F.lower(F.trim(F.col("x.val")))), F.lit("n"))
+    fold = F.coalesce(F.concat(F.lit("v:"), F.lower(strip(F.col("x.val")))), F.lit("n"))
     s0, s1 = F.col("shard") == 0, F.col("shard") == 1
     sets = long.groupBy("uid", F.col("x.field").alias("field")).agg(
         F.array_sort(F.collect_set(F.when(s0, enc))).alias("a0"),

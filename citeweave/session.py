@@ -66,8 +66,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table's path is a folder of part files, in any storage Spark can read."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-__all__ = ["build_session", "checkpoint_dir", "scratch_path", "shuffle_partitions", "DEFAULT_CONF"]
+__all__ = ["build_session", "checkpoint_dir", "is_folder", "scratch_path", "shuffle_partitions", "DEFAULT_CONF"]
