@@ -21,7 +21,7 @@ from citeweave.operators.frames import RoundStore
 MAX_EDITS = 0.2         # edits allowed, as a share of the item's words
 WALKS, PLACES = 40, 3   # hash tables, and sampled places in each
 BLOCK_ITEMS = 5_000     # benchmark items searched in one pass over the documents
-_FOUND = "doc_id long, item_id long, start int, end int, edits int"
+_FOUND = "doc_id long, text_id long, item_id long, start int, end int, edits int"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -151,14 +151,14 @@ def find_benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: Dat
     """Benchmark items that occur in documents with edits to at most ``max_edits`` of their words.
 
     Words are compared with A-Z lower-cased.  Returns one row per document and item: doc_id,
-    item_id, start and end (word positions of the passage) and edits.  Null and empty texts and
+    text_id (a hash of the text), item_id, start and end (word positions of the passage) and edits.  Null and empty texts and
     items match nothing; repeated rows give repeated results.  The benchmark is read in blocks of
     BLOCK_ITEMS items, each of which goes to all tasks and meets all documents.
     """
     store = RoundStore(spark, "decontamination")
     items = store.put(benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text").distinct(), pin=True)
     blocks = -(-items.count() // BLOCK_ITEMS) or 1
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"), "text")
     results = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
@@ -167,12 +167,12 @@ def find_benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: Dat
         def search(batches, listed=listed):
             index = PassageIndex(listed.value, max_edits)
             for batch in batches:
-                ids, found = batch["doc_id"].astype("Int64").tolist(), []
+                ids, found = list(zip(batch["doc_id"].astype("Int64"), batch["text_id"])), []
                 for at in range(0, len(batch), 500):
                     part = batch["text"].iloc[at: at + 500].tolist()
-                    found += [(ids[at + k], *hit) for k, *hit in index.search(part)]
-                out = pd.DataFrame(found, columns=["doc_id", "item_id", "start", "end", "edits"])
-                yield out.astype({"doc_id": "Int64", "item_id": "Int64"})
+                    found += [(*ids[at + k], *hit) for k, *hit in index.search(part)]
+                out = pd.DataFrame(found, columns=["doc_id", "text_id", "item_id", "start", "end", "edits"])
+                yield out.astype({"doc_id": "Int64", "text_id": "int64", "item_id": "Int64"})
 
         results.append(store.put(rows.mapInPandas(search, _FOUND), pin=True))
     every = results[0]

@@ -235,7 +235,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, thresh
     ``threshold``, directly or through others.
 
     Returns one row per input row: doc_id, n_shingles, component_id (the smallest doc_id of
-    the group) and kept (the document is the one that stays).  Null, empty and blank texts have
+    the group), kept (the document is the one that stays) and text_id (a hash of the text).  Null, empty and blank texts have
     an empty set and stay alone.  Repeated rows get equal answers.  Rows without a doc_id take
     part; their group takes its smallest other doc_id, or null if it has none.  Columns other
     than doc_id and text are ignored.
@@ -273,8 +273,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, thresh
     named = of_class.join(smallest, "component").select("set_id", "component_id")
     component_id = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return store.finish(signed.join(named, "set_id", "left")
-                        .select("doc_id", "n_shingles", component_id.alias("component_id"))
-                        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+                        .select("doc_id", "n_shingles", component_id.alias("component_id"), "text_id")
+                        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+                        .select("doc_id", "n_shingles", "component_id", "kept", "text_id"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

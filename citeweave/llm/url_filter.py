@@ -31,7 +31,7 @@ PREFIXES = ("", "www.", "blog.", "m.")
 ENDINGS = ("example.com/en/12", "example.org/de/2020/item.html", "example.net/fr/345/", "example.org/es/7")
 ALLOWED_WEIGHT = 5.0      # most URLs are ordinary
 N_GRAMS = (3, 4, 5)
-BUCKETS = 2**18
+BUCKETS = 2**15
 
 
 def host_and_path(url: str) -> tuple[Column, Column]:

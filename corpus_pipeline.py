@@ -34,12 +34,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     """One document of each group of near duplicates: the one with the smallest id."""
     store = RoundStore(spark, "dropped-duplicates")
     groups = near_duplicates(spark, docs)
-    dropped = store.put(groups.where(~F.col("kept")).select("doc_id").distinct())
-    repeated = store.put(groups.where("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-                         .select(F.coalesce("doc_id", F.lit(-1)).alias("_id")))
-    kept = join_few(docs, dropped, "doc_id", "left_anti").withColumn("_id", F.coalesce("doc_id", F.lit(-1)))
-    single = join_few(kept, repeated, "_id", "left_anti")
-    once = join_few(kept, repeated, "_id", "left_semi").dropDuplicates(["_id", "text"])
+    row = F.struct(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text_id").alias("_row")
+    dropped = store.put(groups.where(~F.col("kept")).select(row).distinct())
+    repeated = store.put(groups.where("kept").groupBy(row).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_row"))
+    kept = join_few(docs.withColumn("_row", _row()), dropped, "_row", "left_anti")
+    single = join_few(kept, repeated, "_row", "left_anti")
+    once = join_few(kept, repeated, "_row", "left_semi").dropDuplicates(["_row"])
     return single.unionByName(once).select(*docs.columns)
 
 
@@ -47,7 +47,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> D
     """Documents that hold no passage of the benchmark."""
     store = RoundStore(spark, "benchmark-leaks")
     found = find_benchmark_passages(spark, docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return join_few(docs, store.put(found.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+    leaks = store.put(found.select(F.struct(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text_id").alias("_row")).distinct())
+    return join_few(docs.withColumn("_row", _row()), leaks, "_row", "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -60,11 +61,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
     """Documents as often as the mix takes them; ``copy`` numbers the copies from 1."""
     store = RoundStore(spark, "mix")
     copies = store.put(mix_sources(spark, docs).where("copies > 0").groupBy(F.coalesce("doc_id", F.lit(-1)).alias("_id"), "size")
-                       .agg(F.max("copies").alias("copies")))
+                       .agg(F.max("copies").alias("_copies")))
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     keyed = docs.withColumn("_key", F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("_id"), size.alias("size")))
-    return (join_few(keyed, copies.select(F.struct("_id", "size").alias("_key"), "copies"), "_key", "inner")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns, "copy"))
+    return (join_few(keyed, copies.select(F.struct("_id", "size").alias("_key"), "_copies"), "_key", "inner")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+            .select(*[c for c in docs.columns if c != "copy"], "copy"))
 
 
 STAGES = [
