@@ -1,11 +1,9 @@
 """Join helpers for fact rows keyed by ids that may be very hot.
 
-A few cited papers receive a large share of all citations, so a shuffle join on the cited id
-sends all of their rows to one task.  ``semi_join_split_hot`` finds the heaviest keys first
-(the ``max_hot`` most frequent keys: a bounded list, so its broadcast has a proven size) and
-joins their rows against a broadcast of those keys only.  Every row is still joined: the
-rest goes through an ordinary shuffle join, now free of the hot keys.  Adaptive execution's
-skew splitting stays on as a second line of defence.
+A few cited papers receive a large share of all citations, so a plain shuffle join on the cited
+id sends all of their rows to one task.  These joins mark the rows of the heaviest keys with a
+broadcast of those keys (a bounded list), spread them over ``SALTS`` tasks, and repeat only the
+heavy keys' lookup rows for each of those tasks.  Both inputs are read once by a single join.
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 MAX_HOT_KEYS = 1000
+SALTS = 32
 
 
 def hot_keys(rows: DataFrame, key: str, max_hot: int = MAX_HOT_KEYS) -> DataFrame:
@@ -21,40 +20,32 @@ def hot_keys(rows: DataFrame, key: str, max_hot: int = MAX_HOT_KEYS) -> DataFram
     Counting is a partial aggregate, so hot keys collapse map-side; the top list is taken per
     task and merged, never by a global sort.
     """
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     return counts.orderBy(F.col("_n").desc(), F.col(key)).limit(max_hot).select(key)
 
 
-def semi_join_split_hot(rows: DataFrame, keys: DataFrame, key: str,
-                        max_hot: int = MAX_HOT_KEYS, anti: bool = False,
-                        hot: DataFrame | None = None) -> DataFrame:
-    """``rows`` semi (or anti) joined to the distinct ``keys`` on ``key``, hot keys split out.
-
-    ``hot`` may name the hot keys (column ``key``, at most ``max_hot`` rows) when a cheaper
-    source than ``rows`` knows them, such as raw export row counts.
-    """
-    how = "left_anti" if anti else "left_semi"
-    hot = F.broadcast(hot_keys(rows, key, max_hot) if hot is None else hot.limit(max_hot))
-    hot_rows = rows.join(hot, key, "left_semi")
-    cold_rows = rows.join(hot, key, "left_anti")
-    hot_keys_kept = F.broadcast(keys.join(hot, key, "left_semi"))
-    return (hot_rows.join(hot_keys_kept, key, how)
-            .unionByName(cold_rows.join(keys, key, how)))
-
-
 def join_split_hot(rows: DataFrame, dim: DataFrame, key: str, how: str = "inner",
                    max_hot: int = MAX_HOT_KEYS, hot: DataFrame | None = None) -> DataFrame:
-    """Join fact ``rows`` to ``dim`` (at most one row per ``key``) with hot keys split out.
+    """Join fact ``rows`` to ``dim`` on ``key`` with the rows of hot keys spread over tasks.
 
-    The dim rows of the hot keys number at most ``max_hot``, so they are broadcast; all other
-    rows take the shuffle join.  ``how`` is ``inner`` or ``left``.  ``hot`` may name the hot
-    keys when a cheaper source than ``rows`` knows them.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.  ``hot`` may name the hot keys
+    (distinct, in column ``key``) when a cheaper source than ``rows`` knows them, such as raw
+    export row counts; otherwise ``rows`` is counted first.
     """
-    hot = F.broadcast(hot_keys(rows, key, max_hot) if hot is None else hot.limit(max_hot))
-    hot_rows = rows.join(hot, key, "left_semi")
-    cold_rows = rows.join(hot, key, "left_anti")
-    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
-    return hot_rows.join(hot_dim, key, how).unionByName(cold_rows.join(dim, key, how))
+    top = hot_keys(rows, key, max_hot) if hot is None else hot.orderBy(key).limit(max_hot)
+    marks = F.broadcast(top.select(key, F.lit(True).alias("_hot")))
+    spread = F.when(F.col("_hot"), F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int")).otherwise(F.lit(0))
+    salted = rows.join(marks, key, "left").withColumn("_salt", spread).drop("_hot")
+    every = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    repeated = dim.join(marks, key, "left").withColumn("_salt", F.explode(every)).drop("_hot")
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def semi_join_split_hot(rows: DataFrame, keys: DataFrame, key: str,
+                        max_hot: int = MAX_HOT_KEYS, anti: bool = False,
+                        hot: DataFrame | None = None) -> DataFrame:
+    """``rows`` whose ``key`` is (or with ``anti``, is not) among ``keys``, hot keys spread."""
+    return join_split_hot(rows, keys.select(key), key, "left_anti" if anti else "left_semi", max_hot, hot)
 
 
 def hot_targets(links: DataFrame, dst: str = "cited_uid", max_hot: int = MAX_HOT_KEYS) -> DataFrame:
@@ -63,4 +54,4 @@ def hot_targets(links: DataFrame, dst: str = "cited_uid", max_hot: int = MAX_HOT
     Any edge table derived from these rows has the same hot targets, so this stands in for
     counting the derived table again.
     """
-    return hot_keys(links.select(dst).where(F.col(dst).isNotNull()), dst, max_hot)
+    return hot_keys(links.select(dst), dst, max_hot)

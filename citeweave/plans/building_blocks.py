@@ -144,11 +144,8 @@ UNION_SHARDS_SQL = "SELECT uid, cited_uid, shard FROM citation_links"
 
 
 def union_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both exports' edge rows, each read on its own and combined by column name."""
-    from citeweave.sources.tsv import union_by_name
-    links = citation_links(spark, tables_dir)
-    shards = [r["shard"] for r in links.select("shard").distinct().orderBy("shard").collect()]
-    return union_by_name([links.where(F.col("shard") == s).select("uid", "cited_uid", "shard") for s in shards])
+    """Both exports' edge rows in one table, each with its shard; the exports are read once."""
+    return citation_links(spark, tables_dir).select("uid", "cited_uid", "shard")
 
 
 ROW_COUNT_SQL = """SELECT 'citation_links' AS table_name, count(*) AS n_rows FROM citation_links

@@ -257,12 +257,14 @@ def review_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     from citeweave.sources.tables import word_vectors
     records = paper_records(spark, tables_dir)
     kept = kept_paper_rows(records).where(F.col("doc_type").isNotNull())
-    feats = paper_features(records, citation_links(spark, tables_dir), cluster_assignments(spark, tables_dir))
+    clean = E.clean_edges(citation_links(spark, tables_dir))
+    references = clean.groupBy("uid").agg(F.count(F.lit(1)).alias("n_references"))
+    citations = clean.groupBy(F.col("cited_uid").alias("uid")).agg(F.count(F.lit(1)).alias("n_citations"))
     emb = embed_titles(kept.select("uid", "title"), word_vectors(spark, tables_dir))
     held_out = F.substring(F.col("uid"), -1, 1).isin("0", "1")
     labelled = kept.select("uid", F.when(is_review("doc_type"), 1).otherwise(0).alias("label"),
                            held_out.alias("held_out")) \
-        .join(feats.select("uid", "n_references", "n_citations"), "uid") \
+        .join(references, "uid", "left").join(citations, "uid", "left").na.fill(0, ["n_references", "n_citations"]) \
         .join(emb, "uid") \
         .withColumn("in_training", ~F.col("held_out"))
     scored = train_and_score(labelled.withColumn("label", F.col("label").cast("double")))

@@ -1,9 +1,8 @@
 """Extraction from the source databases over JDBC, in parallel key-range reads.
 
 Each database table is read by several tasks at once, one per range of the text key.  The
-ranges are half-open and cover the key space completely under any collation (below the first
-bound, between consecutive bounds, from the last bound up), plus one range for null keys, so
-no row is lost or read twice whatever the number of ranges.  Column selection is pushed to the
+ranges exclude one another and cover the key space under any collation, with one more range for
+null keys, so no row is lost or read twice whatever the number of ranges.  Column selection is pushed to the
 database: only the selected columns appear in the generated SELECT.
 """
 
@@ -19,16 +18,17 @@ def _literal(value: str) -> str:
 
 
 def key_range_predicates(key: str, bounds: Sequence[str]) -> list[str]:
-    """WHERE clauses splitting ``key`` at the sorted ``bounds``, plus one for null keys."""
+    """WHERE clauses splitting ``key`` at ``bounds``, plus one for null keys.
+
+    The database's collation may order the bounds in another way than Python does, so each range
+    takes the keys below its own bound that no earlier range has taken.
+    """
     bounds = sorted(set(bounds))
     if not bounds:
         return [f"{key} IS NOT NULL", f"{key} IS NULL"]
-    preds = [f"{key} < {_literal(bounds[0])}"]
-    for lo, hi in zip(bounds, bounds[1:]):
-        preds.append(f"{key} >= {_literal(lo)} AND {key} < {_literal(hi)}")
-    preds.append(f"{key} >= {_literal(bounds[-1])}")
-    preds.append(f"{key} IS NULL")
-    return preds
+    beyond = [f"{key} >= {_literal(b)}" for b in bounds]
+    ranges = [" AND ".join([*beyond[:i], f"{key} < {_literal(b)}"]) for i, b in enumerate(bounds)]
+    return [*ranges, " AND ".join(beyond), f"{key} IS NULL"]
 
 
 def read_table_ranges(spark: SparkSession, url: str, table: str, key: str, bounds: Sequence[str],

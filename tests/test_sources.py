@@ -17,8 +17,8 @@ def write(path, text):
 
 def test_key_ranges_cover_every_key_once():
     preds = key_range_predicates("uid", ["m", "c", "x"])
-    assert preds == ["uid < 'c'", "uid >= 'c' AND uid < 'm'", "uid >= 'm' AND uid < 'x'", "uid >= 'x'",
-                     "uid IS NULL"]
+    assert preds == ["uid < 'c'", "uid >= 'c' AND uid < 'm'", "uid >= 'c' AND uid >= 'm' AND uid < 'x'",
+                     "uid >= 'c' AND uid >= 'm' AND uid >= 'x'", "uid IS NULL"]
     assert key_range_predicates("uid", ["o'k"])[0] == "uid < 'o''k'"
 
 
