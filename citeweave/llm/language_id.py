@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, Window
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 WINDOW = 256                  # bytes
 FILTERS = {2: 16, 3: 16}      # filters by width
-SAMPLE_PER_LANGUAGE = 1500    # training windows of each language
+SAMPLE_PER_LANGUAGE = 1500    # training windows of each language, on average
 UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -104,14 +104,20 @@ def _windows(text: str) -> np.ndarray:
 
 
 def training_windows(docs: DataFrame) -> tuple[np.ndarray, list[str]]:
-    """At most SAMPLE_PER_LANGUAGE windows of labelled documents per language, one a document,
-    taken from anywhere in its text."""
+    """About SAMPLE_PER_LANGUAGE windows of labelled documents per language, one a document,
+    taken from anywhere in its text.
+
+    Each document is drawn by a hash, with the same chance for all of its language, so tasks choose
+    their rows alone and only the sample leaves them.  Repeated rows count once.
+    """
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
+    chance = labelled.groupBy("lang").agg((SAMPLE_PER_LANGUAGE / F.count(F.lit(1))).alias("chance"))
     order = F.xxhash64("doc_id", "text")
     start = F.pmod(order, F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
-    pieces = (docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out() & F.col("text").rlike(r"\p{L}"))
-              .select("lang", order.alias("order"), F.substring(F.col("text"), start, F.lit(WINDOW)).alias("piece")))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order", "piece"))
-    sample = pieces.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_PER_LANGUAGE).select("lang", "piece").toPandas()
+    drawn = F.pmod(F.xxhash64(order), F.lit(2**30)) / 2**30 < F.col("chance")
+    # one row per language, and the network has an output for each of them
+    sample = (labelled.join(F.broadcast(chance), "lang").where(drawn & F.col("text").rlike(r"\p{L}"))
+              .select("lang", F.substring(F.col("text"), start, F.lit(WINDOW)).alias("piece")).distinct().toPandas())
     sample = sample.sort_values(["lang", "piece"])
     windows = [_windows(piece)[:1] for piece in sample["piece"]]
     return (np.concatenate(windows) if windows else np.zeros((0, WINDOW), np.uint8)), sample["lang"].tolist()
