@@ -19,7 +19,7 @@ from citeweave.operators.frames import RoundStore
 
 FEATURES = ("log_words", "distinct_words", "repeated_next", "distinct_lines", "word_length", "short_words",
             "upper", "digits", "punctuation", "symbols", "non_ascii", "sentence_ends")
-SAMPLE_ROWS = 20_000      # labelled documents used for training
+SAMPLE_ROWS = 20_000      # labelled documents used for training, on average
 BINS, PAIR_BINS, PAIRS = 32, 8, 6
 
 _CLASS = np.zeros(256, np.intp)            # upper, digits, punctuation, symbols, other bytes over 127, sentence ends
@@ -135,16 +135,19 @@ def score_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame, thres
     """Score every whole text; a higher score makes label 1 likelier.
 
     ``labels`` has doc_id and quality (0 or 1); of repeated labels the larger counts, nulls are
-    ignored.  At most SAMPLE_ROWS labelled documents that aren't held out train the model.
-    Returns one row per input row: doc_id, held_out, score (0 to 1) and predicted.  Null and
+    ignored.  About SAMPLE_ROWS labelled documents that aren't held out train the model; repeated
+    rows count once.  Returns one row per input row: doc_id, held_out, score (0 to 1) and predicted.  Null and
     empty texts have all-zero features; without any label every score is 0.5.
     """
     store = RoundStore(spark, "quality")
     measured = store.put(docs.select(F.col("doc_id").cast("long"), held_out().alias("held_out"), "text")
                          .mapInPandas(_measure, "doc_id long, held_out boolean, features array<double>"), pin=True)
     marks = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    sample = (measured.where(~F.col("held_out")).join(marks, "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "features").limit(SAMPLE_ROWS).select("features", "quality").toPandas())
+    # every task draws its rows alone, by a hash, so only the sample leaves the tasks
+    marked = store.put(measured.where(~F.col("held_out")).join(marks, "doc_id").select("doc_id", "features", "quality").distinct(), pin=True)
+    order = F.xxhash64("doc_id", "features")
+    sample = (marked.where(F.pmod(order, F.lit(2**30)) / 2**30 < SAMPLE_ROWS / max(1, marked.count()))
+              .select(order.alias("order"), "features", "quality").toPandas().sort_values("order"))
     model = train_model(np.array(sample["features"].tolist()), sample["quality"].to_numpy(float)) if len(sample) else None
 
     def score(batches):
