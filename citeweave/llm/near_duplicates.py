@@ -30,7 +30,8 @@ MIN_AGREEMENT = 0.648
 BLOCK = 500
 
 _SIGNED = "doc_id long, text_id long, n_shingles long, set_id long, buckets array<long>, signature binary"
-_MEMBER = "block long, band int, set_id long, component long, minor boolean, n_shingles long, signature binary"
+_MEMBER = ("block long, band int, set_id long, component long, minor boolean, n_shingles long, signature binary, "
+           "buckets array<long>")
 
 
 def _row() -> Column:
@@ -80,7 +81,7 @@ def _close(group: pd.DataFrame, threshold: float):
         near = (signs[others] == signs[i]).mean(axis=1)
         close = near >= MIN_AGREEMENT
         if close.any():
-            yield i, others[close], near[close], signs
+            yield i, others[close], near[close]
 
 
 def _best_partners(threshold: float):
@@ -91,7 +92,7 @@ def _best_partners(threshold: float):
             found = []
             for group in groups:
                 ids = group["set_id"].to_numpy()
-                for i, others, near, _ in _close(group, threshold):
+                for i, others, near in _close(group, threshold):
                     best = ids[others[np.lexsort((ids[others], -near))[0]]]
                     found.append((min(ids[i], best), max(ids[i], best)))
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
@@ -111,9 +112,8 @@ def _batched(groups, size: int = 2000):
     yield held
 
 
-def _first_common_band(signs: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
-    same = (signs[others] == signs[i]).reshape(len(others), BANDS, ROWS).all(axis=2)
-    return same.argmax(axis=1)
+def _first_common_band(buckets: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
+    return (buckets[others] == buckets[i]).argmax(axis=1)
 
 
 def _open_members(threshold: float):
@@ -124,9 +124,9 @@ def _open_members(threshold: float):
         for groups in _batched(sorted_runs(batches, "block")):
             kept = [group.iloc[:0] for group in groups[:1]]
             for group in groups:
-                band, open_ = group["band"].iloc[0], set()
-                for i, others, _, signs in _close(group, threshold):
-                    own = others[_first_common_band(signs, i, others) == band]
+                band, buckets, open_ = group["band"].iloc[0], np.stack(group["buckets"].to_numpy()), set()
+                for i, others, _ in _close(group, threshold):
+                    own = others[_first_common_band(buckets, i, others) == band]
                     if len(own):
                         open_.update(own.tolist(), (int(i),))
                 if open_:
@@ -144,10 +144,10 @@ def _confirmed_links(width: int, threshold: float):
     def run(batches):
         for group in sorted_runs(batches, "block"):
             band, ids, comps = group["band"].iloc[0], group["set_id"].to_numpy(), group["component"].to_numpy()
-            sets, found = {}, []
-            for i, others, near, signs in _close(group, threshold):
+            buckets, sets, found = np.stack(group["buckets"].to_numpy()), {}, []
+            for i, others, near in _close(group, threshold):
                 linked = set()
-                own = _first_common_band(signs, i, others) == band
+                own = _first_common_band(buckets, i, others) == band
                 for j in others[own][np.argsort(-near[own], kind="stable")]:
                     if comps[j] in linked:
                         continue
@@ -251,7 +251,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, thresh
     shared = (all_members.groupBy("bucket").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
               .where("a <> b").select("bucket"))
     members = store.put(all_members.join(shared, "bucket")
-                        .join(classes.select("set_id", "n_shingles", "signature"), "set_id"), pin=True)
+                        .join(classes.select("set_id", "n_shingles", "signature", "buckets"), "set_id"), pin=True)
 
     pairs = store.put(_by_block(_hashed_blocks(members)).mapInPandas(_best_partners(threshold), "a long, b long")
                       .distinct(), pin=True)
@@ -260,9 +260,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, thresh
     labels = connected_components(links, store).withColumnRenamed("node", "set_id")
 
     labelled = members.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    still_open = store.put(_by_block(_crossing_blocks(labelled)).mapInPandas(_open_members(threshold), _MEMBER), pin=True)
+    still_open = store.put(_by_block(_crossing_blocks(labelled), "buckets")
+                           .mapInPandas(_open_members(threshold), _MEMBER), pin=True)
     texts = _texts_of(still_open.select("set_id"), classes, docs, store)
-    more = store.put(_by_block(still_open.join(texts, "set_id"), "text")
+    more = store.put(_by_block(still_open.join(texts, "set_id"), "buckets", "text")
                      .mapInPandas(_confirmed_links(width, threshold), "a long, b long"), pin=True)
     labels = connected_components(links.unionByName(more), store).withColumnRenamed("node", "set_id")
 

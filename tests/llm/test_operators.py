@@ -53,6 +53,17 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates(spark, _docs(spark, [])).count() == 0
 
 
+def test_a_pair_is_left_only_to_a_bucket_that_both_share():
+    import pandas as pd
+    from citeweave.llm.near_duplicates import BANDS, ROWS, _confirmed_links, _open_members
+    # the signatures agree everywhere, also in band 0, whose buckets differ; band 1 is the first common one
+    buckets = [np.arange(BANDS), np.array([99, *range(1, BANDS)])]
+    rows = pd.DataFrame({"block": 7, "band": 1, "set_id": [1, 2], "component": [1, 2], "minor": True, "n_shingles": 4,
+                         "signature": [bytes(BANDS * ROWS)] * 2, "buckets": buckets, "text": "one two three four five"})
+    assert [i for part in _open_members(0.8)([rows]) for i in part["set_id"]] == [1, 2]
+    assert {tuple(x) for part in _confirmed_links(2, 0.8)([rows]) for x in part.to_numpy().tolist()} == {(1, 2), (2, 1)}
+
+
 def test_mix_meets_targets_and_repeats(spark):
     from citeweave.llm.mixing import mix_sources
     rng = random.Random(1)
