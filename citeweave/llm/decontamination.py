@@ -3,8 +3,10 @@
 The CGK random walk copies a word sequence while a random bit, drawn for each step and word,
 decides whether to move on; sequences at a small edit distance stay mostly in step, so their
 walks differ in few places.  A few sampled places of each walk make a bucket, and enough walks
-reach the target recall.  Windows of a document as long as an item are looked up in those
-buckets, and every hit is checked by the exact edit distance to the text around it.
+reach the target recall.  Walks drift apart with length, so long items are looked up by
+consecutive pieces: at least one piece has no more than the item's share of edits.  Windows of a
+document as long as a piece are looked up in those buckets, and for every hit the whole item is
+checked by the exact edit distance to the text around it.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from citeweave.operators.frames import RoundStore
 
 MAX_EDITS = 0.2         # edits allowed, as a share of the item's words
 WALKS, PLACES = 40, 3   # hash tables, and sampled places in each
+PIECE = 40              # words of a piece, on average; items under 1.5 pieces stay whole
 BLOCK_ITEMS = 5_000     # benchmark items searched in one pass over the documents
 _FOUND = "doc_id long, text_id long, item_id long, start int, end int, edits int"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -81,7 +84,7 @@ def shared_words(tokens: np.ndarray, known: np.ndarray, earlier: np.ndarray, len
 
 
 class PassageIndex:
-    """Buckets of benchmark items by their length in words."""
+    """Buckets of the benchmark items' pieces by their length in words."""
 
     def __init__(self, items: list[tuple[int, str]], max_edits: float = MAX_EDITS):
         split = [(item_id, found) for item_id, text in items if (found := words(text))]
@@ -92,13 +95,16 @@ class PassageIndex:
         for item in self.items:
             np.maximum.at(self.most, *np.unique(item, return_counts=True))
         self.max_edits = max_edits
-        self.gap = int(max_edits * max(map(len, self.items), default=0)) + 1
-        self.lengths: dict[int, tuple[np.ndarray, dict[int, list[int]]]] = {}
+        self.lengths: dict[int, tuple[np.ndarray, dict[int, list[tuple[int, int]]]]] = {}   # item and place in it
         for k, item in enumerate(self.items):
-            known, table = self.lengths.setdefault(len(item), (np.zeros(len(self.vocabulary) + 1, bool), {}))
-            known[item] = True
-            for bucket in walk_buckets(item, np.array([0]), len(item))[:, 0].tolist():
-                table.setdefault(bucket, []).append(k)
+            place = 0
+            for piece in np.array_split(item, max(1, round(len(item) / PIECE))):
+                known, table = self.lengths.setdefault(len(piece), (np.zeros(len(self.vocabulary) + 1, bool), {}))
+                known[piece] = True
+                for bucket in walk_buckets(piece, np.array([0]), len(piece))[:, 0].tolist():
+                    table.setdefault(bucket, []).append((k, place))
+                place += len(piece)
+        self.gap = int(max_edits * max(self.lengths, default=0)) + 1
 
     def search(self, texts: list[str | None]) -> list[tuple[int, int, int, int, int]]:
         """(position of the text, item_id, first word, end word, edits) at each item's best place.
@@ -120,29 +126,32 @@ class PassageIndex:
         back = np.arange(len(tokens)) - self.most[tokens[order]]
         earlier = np.empty(len(tokens), np.int64)
         earlier[order] = np.where((back >= 0) & (tokens[order[back]] == tokens[order]), order[back], -1)
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        hits = set()                                    # item, text and about where the item starts
         for length, (known, table) in self.lengths.items():
             limit = int(self.max_edits * length)
-            # a window that lacks more words of these items than edits are allowed can't match
+            # a window that lacks more words of these pieces than edits are allowed can't match
             starts = np.flatnonzero(shared_words(tokens, known, earlier, length) >= length - limit)
-            hits = set()
+            inside = np.searchsorted(begins, starts + limit, side="right") - 1
             keys = np.array(list(table), np.uint64)
             for at in range(0, len(starts), 2000):
                 buckets = walk_buckets(tokens, starts[at: at + 2000], length)
                 for walk, k in zip(*np.nonzero(np.isin(buckets, keys))):
-                    hits.update((item, int(starts[at + k])) for item in table[int(buckets[walk, k])])
-            searched: dict[int, int] = {}
-            for item, start in sorted(hits):
-                if start <= searched.get(item, -1):
-                    continue
-                searched[item] = start + 2 * limit
-                text = int(np.searchsorted(begins, start + limit, side="right")) - 1
-                low = max(start - limit, offsets[text])
-                high = min(start + length + 3 * limit, offsets[text + 1] if text + 1 < len(offsets) else total)
-                edits, first, end = edit_distance(self.items[item], tokens[low: high])
-                place = (edits, low - offsets[text] + first, low - offsets[text] + end)
-                if edits <= limit and place < best.get((text, item), (limit + 1,)):
-                    best[text, item] = place
+                    start, text = int(starts[at + k]), int(inside[at + k])
+                    hits.update((item, text, start - place) for item, place in table[int(buckets[walk, k])])
+        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        searched: dict[tuple[int, int], int] = {}
+        for item, text, start in sorted(hits):
+            if start <= searched.get((item, text), start - 1):
+                continue
+            length = len(self.items[item])
+            limit = int(self.max_edits * length)
+            searched[item, text] = start + 2 * limit
+            low = max(start - limit, offsets[text])
+            high = min(start + length + 3 * limit, offsets[text + 1] if text + 1 < len(offsets) else total)
+            edits, first, end = edit_distance(self.items[item], tokens[low: high])
+            place = (edits, low - offsets[text] + first, low - offsets[text] + end)
+            if edits <= limit and place < best.get((text, item), (limit + 1,)):
+                best[text, item] = place
         return [(text, self.ids[item], first, end, edits) for (text, item), (edits, first, end) in sorted(best.items())]
 
 

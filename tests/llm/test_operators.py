@@ -115,6 +115,21 @@ def test_edited_passages_are_found(spark):
     assert find_benchmark_passages(spark, _docs(spark, rows), benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("length", [60, 150, 400])
+def test_long_passages_are_found_at_the_edit_limit(length):
+    from citeweave.llm.decontamination import PassageIndex
+    rng = random.Random(length)
+    items = [(k, _prose(rng, length)) for k in range(30)]
+    texts = []
+    for k, text in items:
+        words = text.split()
+        for at in sorted(rng.sample(range(length), length // 5), reverse=True):
+            words[at: at + 1] = [] if k % 2 else [words[at], "inserted"]
+        texts.append(f"{_prose(rng, 30 * (k % 3))} {' '.join(words)} {_prose(rng, 80)}")
+    found = PassageIndex(items).search(texts)
+    assert len(found) >= 29 and all(text == item and edits <= length // 5 for text, item, _, _, edits in found)
+
+
 def test_embedding_links_equal_all_pairs(spark):
     from citeweave.llm.embedding_duplicates import link_embeddings
     rng = np.random.default_rng(2)
