@@ -174,9 +174,10 @@ def test_url_rules_and_model(spark):
 def test_licence_notices(spark):
     from citeweave.llm.licenses import find_licenses
     rows = ODD + [(20, "First line.\nReleased under the MIT License.\nHis driving license expired.", "en", "a"),
-                  (21, "Licensed under the Apache License, Version 2.0.", "en", "a")]
+                  (21, "Licensed under the Apache License, Version 2.0.", "en", "a"),
+                  (22, "A photo album.\nCC BY 4.0\nThe cc by the door.\n(CC BY-SA 4.0)", "en", "a")]
     found = {(r["doc_id"], r["position"], r["family"]) for r in find_licenses(spark, _docs(spark, rows)).collect()}
-    assert found == {(20, 1, "MIT"), (21, 0, "Apache")}
+    assert found == {(20, 1, "MIT"), (21, 0, "Apache"), (22, 1, "Creative Commons"), (22, 3, "Creative Commons")}
 
 
 def test_tool_calls_are_linked_and_ordered(spark):
