@@ -29,6 +29,9 @@ ALLOWED = ("news", "daily-news", "library", "university", "museum", "weather", "
 # Each site appears under every prefix and ending, so that these tell nothing.
 PREFIXES = ("", "www.", "blog.", "m.")
 ENDINGS = ("example.com/en/12", "example.org/de/2020/item.html", "example.net/fr/345/", "example.org/es/7")
+# Each site's name also stands in the path, on hosts that both kinds share.
+SHARED_HOSTS = ("www.example.com", "news.example.org", "blog.example.net", "pages.example.org")
+PATHS = ("/{}", "/{}/", "/en/{}/12", "/2020/{}.html")
 ALLOWED_WEIGHT = 5.0      # most URLs are ordinary
 N_GRAMS = (3, 4, 5)
 BUCKETS = 2**15
@@ -62,9 +65,10 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
     """The training table: url, label (1 for unwanted) and weight."""
     sites = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(label).alias("label"), F.lit(weight).alias("weight"))
                       for names, label, weight in ((BLOCKED, 1.0, 1.0), (ALLOWED, 0.0, ALLOWED_WEIGHT)) for name in names])
-    return (spark.range(1).select(F.inline(sites))
-            .withColumn("prefix", F.explode(F.array(*map(F.lit, PREFIXES)))).withColumn("end", F.explode(F.array(*map(F.lit, ENDINGS))))
-            .select(F.concat(F.lit("https://"), "prefix", "name", F.lit("."), "end").alias("url"), "label", "weight"))
+    forms = ([f"https://{prefix}{{}}.{end}" for prefix in PREFIXES for end in ENDINGS]
+             + [f"https://{host}{path}" for host in SHARED_HOSTS for path in PATHS])
+    return (spark.range(1).select(F.inline(sites)).withColumn("form", F.explode(F.array(*map(F.lit, forms))))
+            .select(F.replace("form", F.lit("{}"), "name").alias("url"), "label", "weight"))
 
 
 def judge_urls(urls: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:

@@ -171,6 +171,16 @@ def test_url_rules_and_model(spark):
     assert {r["url"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in judge_urls(urls, labelled_urls(spark)).collect()} == cases
 
 
+def test_words_in_the_path_decide_on_neutral_hosts(spark):
+    from citeweave.llm.url_filter import judge_urls, labelled_urls
+    # made-up urls
+    cases = {"https://news.example.org/online-casino/free-bets": "block", "https://files.example.org/cheap-pills/3": "block",
+             "https://news.example.org/science/physics": "allow", "https://files.example.org/library/3": "allow",
+             "https://files.example.org/en/12": "allow"}
+    urls = spark.createDataFrame([(u,) for u in cases], "url string")
+    assert {r["url"]: r["verdict"] for r in judge_urls(urls, labelled_urls(spark)).collect()} == cases
+
+
 def test_licence_notices(spark):
     from citeweave.llm.licenses import find_licenses
     rows = ODD + [(20, "First line.\nReleased under the MIT License.\nHis driving license expired.", "en", "a"),
