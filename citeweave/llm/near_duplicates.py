@@ -39,6 +39,11 @@ def _row() -> Column:
     return F.struct(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text_id").alias("row")
 
 
+def _rank() -> Column:
+    """Orders rows by doc_id, then by text; rows without a doc_id come last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_id")
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"), "text")
 
@@ -235,8 +240,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, thresh
     ``threshold``, directly or through others.
 
     Returns one row per input row: doc_id, n_shingles, component_id (the smallest doc_id of
-    the group), kept (the document is the one that stays) and text_id (a hash of the text).  Null, empty and blank texts have
-    an empty set and stay alone.  Repeated rows get equal answers.  Rows without a doc_id take
+    the group), kept (the document is the one that stays: the smallest by doc_id and text_id, those
+    without a doc_id last) and text_id (a hash of the text).  Null, empty and blank texts have an
+    empty set and stay alone.  Repeated rows get equal answers.  Rows without a doc_id take
     part; their group takes its smallest other doc_id, or null if it has none.  Columns other
     than doc_id and text are ignored.
     """
@@ -245,7 +251,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, thresh
     # one row stands for each class
     classes = store.put(
         signed.where("set_id is not null").groupBy("set_id")
-        .agg(F.min("doc_id").alias("first_id"), F.min(_row()).alias("row"), F.min("n_shingles").alias("n_shingles"),
+        .agg(F.min(_rank()).alias("first"), F.min(_row()).alias("row"), F.min("n_shingles").alias("n_shingles"),
              F.min("signature").alias("signature"), F.min("buckets").alias("buckets")), pin=True)
     all_members = classes.select("set_id", F.posexplode("buckets").alias("band", "bucket"))
     shared = (all_members.groupBy("bucket").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
@@ -269,14 +275,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, thresh
 
     of_class = (classes.select("set_id").join(labels, "set_id", "left")
                 .withColumn("component", F.coalesce("component", "set_id")))
-    smallest = (classes.select("set_id", F.col("first_id").alias("doc_id")).join(of_class, "set_id")
-                .groupBy("component").agg(F.min("doc_id").alias("component_id")))
-    named = of_class.join(smallest, "component").select("set_id", "component_id")
-    component_id = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    survivors = (classes.select("set_id", "first").join(of_class, "set_id")
+                 .groupBy("component").agg(F.min("first").alias("survivor")))
+    named = of_class.join(survivors, "component").select("set_id", "survivor")
+    alone = F.col("set_id").isNull()
+    survives = ((F.coalesce("doc_id", F.lit(-1)) == F.coalesce("survivor.doc_id", F.lit(-1)))
+                & (F.col("text_id") == F.col("survivor.text_id")))
     return store.finish(signed.join(named, "set_id", "left")
-                        .select("doc_id", "n_shingles", component_id.alias("component_id"), "text_id")
-                        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
-                        .select("doc_id", "n_shingles", "component_id", "kept", "text_id"))
+                        .select("doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("survivor.doc_id")).alias("component_id"),
+                                (alone | survives).alias("kept"), "text_id"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -31,7 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
+    """One document of each group of near duplicates: the one with the smallest id and text hash."""
     store = RoundStore(spark, "dropped-duplicates")
     groups = near_duplicates(spark, docs)
     row = F.struct(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text_id").alias("_row")

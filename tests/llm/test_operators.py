@@ -64,6 +64,19 @@ def test_a_pair_is_left_only_to_a_bucket_that_both_share():
     assert {tuple(x) for part in _confirmed_links(2, 0.8)([rows]) for x in part.to_numpy().tolist()} == {(1, 2), (2, 1)}
 
 
+def test_one_near_copy_stays_without_or_with_shared_ids(spark):
+    import corpus_pipeline
+    from citeweave.llm.near_duplicates import near_duplicates
+    rng, rows = random.Random(8), []
+    for ids in ((None, None, None), (5, 5, 5), (None, 9, 9)):
+        text = _prose(rng, 100)
+        rows += [(i, f"{text} end{k}", "en", "a") for k, i in enumerate(ids)]
+    docs = _docs(spark, rows)
+    found = near_duplicates(spark, docs).collect()
+    assert sorted((str(r["component_id"]), r["kept"]) for r in found) == sorted((c, k) for c in ("None", "5", "9") for k in (True, False, False))
+    assert sorted(str(r["doc_id"]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == ["5", "9", "None"]
+
+
 def test_mix_meets_targets_and_repeats(spark):
     from citeweave.llm.mixing import mix_sources
     rng = random.Random(1)
