@@ -126,8 +126,8 @@ def training_windows(docs: DataFrame) -> tuple[np.ndarray, list[str]]:
 def identify_languages(docs: DataFrame) -> DataFrame:
     """Predict the language of every whole text with a network trained on ``docs``' own labels.
 
-    Returns one row per input row: doc_id, text_id (a hash of the text), held_out, lang_pred and
-    score (0 to 1).  Texts that are null or have no letter, and all texts if nothing is labelled,
+    Returns one row per input row: doc_id, text_id (a hash of the text), held_out, lang_pred,
+    score (0 to 1), has_letter and agrees (the prediction is the document's label; null without one).  Texts that are null or have no letter, and all texts if nothing is labelled,
     get ``und`` and 0.  Training reads text and lang of documents that aren't held out; a
     prediction depends on the text alone.
     """
@@ -137,9 +137,10 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
     def predict(batches):
         for batch in batches:
-            langs, scores = [], []
+            langs, scores, lettered = [], [], []
             for text in batch["text"]:
-                if net is None or not text or not _LETTER.search(text):
+                lettered.append(bool(text and _LETTER.search(text)))
+                if net is None or not lettered[-1]:
                     langs.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
@@ -148,10 +149,11 @@ def identify_languages(docs: DataFrame) -> DataFrame:
                 langs.append(net.languages[int(mean.argmax())])
                 scores.append(min(1.0, float(mean.max())))
             yield (batch.drop(columns="text").astype({"doc_id": "Int64"})
-                   .assign(lang_pred=pd.array(langs, "string"), score=scores))
+                   .assign(lang_pred=pd.array(langs, "string"), score=scores, has_letter=lettered))
 
-    return (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"), held_out().alias("held_out"), "text")
-            .mapInPandas(predict, "doc_id long, text_id long, held_out boolean, lang_pred string, score double"))
+    return (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_id"), held_out().alias("held_out"), "lang", "text")
+            .mapInPandas(predict, "doc_id long, text_id long, held_out boolean, lang string, lang_pred string, score double, has_letter boolean")
+            .withColumn("agrees", F.col("lang") == F.col("lang_pred")).drop("lang"))
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

@@ -218,6 +218,21 @@ def test_tool_calls_are_linked_and_ordered(spark):
     assert found["b"]["json"] == '{"arguments":{"x":"é","y":1},"id":"b","name":"f","result":null}'
 
 
+def test_language_stage_uses_the_prediction_and_needs_no_labels(spark, sf001):
+    import corpus_pipeline
+    from pyspark.sql import functions as F
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    # made-up noise: letters of many scripts in random order
+    rng = random.Random(4)
+    noise = [(-k, "".join(chr(rng.choice((0x61, 0x3B1, 0x430, 0x5D0, 0x4E00)) + rng.randrange(22)) for _ in range(900)), None) for k in range(2, 42)]
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(spark.createDataFrame(noise, docs.schema)), "")
+    clean = docs.where(F.col("text").rlike(r"\p{L}")).count()
+    n_clean, n_noise = kept.where("doc_id >= 0").count(), kept.where("doc_id < 0").count()
+    assert n_clean >= 0.99 * clean and n_noise < 20, (n_clean, clean, n_noise)
+    bare = _docs(spark, [(1, "plain words", None, "a"), (2, "12 34", None, "a"), (3, None, None, "a")])
+    assert [r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, bare, "").collect()] == [1]
+
+
 def test_pipeline_on_odd_documents(spark, odd_dir):
     import corpus_pipeline
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
