@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from citeweave.operators.papers import latest_paper_rows
@@ -64,52 +62,3 @@ def record_versions(records: DataFrame) -> DataFrame:
     return versions.select(
         "uid", "version", F.col("exported_at").alias("valid_from"), nxt.alias("valid_to"),
         nxt.isNull().alias("is_current"), *CONTENT_FIELDS)
-
-
-class PaperTable:
-    """A paper table kept current by merging export batches, with a commit log for resuming.
-
-    Each merge writes a version folder of its own and then a commit marker with the commit's
-    number, the folder and the batch; the current table is the version of the highest number.  A
-    batch whose marker exists is skipped, so a rerun after a stop never applies a batch twice, and
-    a crash before the marker leaves the previous version current (the unfinished folder is never
-    read).
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _committed(self) -> list[tuple[str, str, str]]:
-        """(commit number, version folder, batch id) in the order of the commits."""
-        marks = self._path(f"{self.root}/_commits")
-        if not self._fs.exists(marks):
-            return []
-        return sorted(tuple(st.getPath().getName().split(".", 2)) for st in self._fs.listStatus(marks))
-
-    def current(self) -> DataFrame | None:
-        done = self._committed()
-        if not done:
-            return None
-        return self.spark.read.parquet(f"{self.root}/versions/{done[-1][1]}")
-
-    def apply(self, batch_id: str, batch: DataFrame) -> bool:
-        """Merge ``batch`` (raw paper records) unless ``batch_id`` was already applied.
-
-        Batches may come in any order: the latest export time of a paper wins.
-        """
-        done = self._committed()
-        if any(batch_id == applied for _, _, applied in done):
-            return False
-        version = uuid.uuid4().hex
-        merged = merge_latest(self.current(), batch.select(*_TABLE_COLUMNS))
-        merged.select(*_TABLE_COLUMNS).write.mode("errorifexists").parquet(f"{self.root}/versions/{version}")
-        self._fs.create(self._path(f"{self.root}/_commits/{len(done):012d}.{version}.{batch_id}"), False).close()
-        return True
-
-
-_TABLE_COLUMNS = ["uid", "title", "pub_date", "doi", "title_source", "subject_extended",
-                  "subject_traditional", "doc_type", "exported_at"]

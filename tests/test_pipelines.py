@@ -79,22 +79,19 @@ def test_pajek_file(spark, sf0001, exports):
     assert lines == expected
 
 
-def test_paper_table_upserts_batches_and_resumes(spark, sf0001):
-    import tempfile
-    from citeweave.operators.history import PaperTable
+def test_paper_upserts_take_batches_and_resume(spark, sf0001, tmp_out):
     from citeweave.plans import paper_reports
-    records = paper_records(spark, sf0001).drop("shard")
+    from citeweave.streaming import jobs
+    records = paper_records(spark, sf0001)
     days = sorted({r["d"] for r in records.select(F.to_date("exported_at").alias("d")).distinct().collect()})
-    root = tempfile.mkdtemp(prefix="citeweave-upsert-")
-    table = PaperTable(spark, root)
-    for d in days[: len(days) // 2]:
-        assert table.apply(d.isoformat(), records.where(F.to_date("exported_at") == d))
-    # a rerun, as after a stop: applied batches are skipped, the rest go on
-    table = PaperTable(spark, root)
-    for d in days:
-        table.apply(d.isoformat(), records.where(F.to_date("exported_at") == d))
-    assert not table.apply(days[0].isoformat(), records.where(F.to_date("exported_at") == days[0]))
-    assert_matches_sql(table.current(), duck(sf0001), paper_reports.UPSERT_PAPER_METADATA_SQL)
+    source, output, checkpoint = (os.path.join(tmp_out, name) for name in ("exports", "papers", "progress"))
+    # each start resumes after the batches already applied; the last one finds nothing new
+    for part in (days[len(days) // 2:], days[: len(days) // 2], []):
+        if part:
+            records.where(F.to_date("exported_at").isin(part)).write.mode("append").parquet(source)
+        rows = jobs.read_stream(spark, source, "paper_records")
+        jobs.start_paper_upsert(spark, rows, output, checkpoint, available_now=True).awaitTermination()
+    assert_matches_sql(jobs.current_papers(spark, output), duck(sf0001), paper_reports.UPSERT_PAPER_METADATA_SQL)
 
 
 def test_embed_titles_command_checks_paths(spark, sf0001, tmp_out):

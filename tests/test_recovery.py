@@ -23,13 +23,18 @@ def test_stream_reads_one_file_and_many_files_alike(spark, sf0001, tmp_out):
 
 
 def test_upsert_resumes_and_takes_late_batches(spark, tmp_out):
-    from citeweave.operators.history import PaperTable
-    table = PaperTable(spark, f"{tmp_out}/papers")
-    spark.range(1).write.parquet(f"{tmp_out}/papers/versions/b")           # left by a stopped write
-    assert table.apply("b", spark.createDataFrame([_paper("second", 2)], COLUMNS))
+    from citeweave.operators.history import merge_latest
+    from citeweave.streaming import jobs
+    first = spark.createDataFrame([_paper("second", 2)], COLUMNS)
     late = spark.createDataFrame([_paper("first", 1), ("CX:2", *_paper("other", 1)[1:])], COLUMNS)
-    assert table.apply("a", late) and not table.apply("a", late)
-    assert {(r["uid"], r["title"]) for r in table.current().collect()} == {("CX:1", "second"), ("CX:2", "other")}
+    merged = None
+    for batch in (first, late, late):
+        batch.write.mode("append").parquet(f"{tmp_out}/exports")
+        rows = jobs.read_stream(spark, f"{tmp_out}/exports", "paper_records")
+        jobs.start_paper_upsert(spark, rows, f"{tmp_out}/papers", f"{tmp_out}/progress", available_now=True).awaitTermination()
+        merged = merge_latest(merged, batch)
+    for papers in (jobs.current_papers(spark, f"{tmp_out}/papers"), merged):
+        assert sorted((r["uid"], r["title"]) for r in papers.collect()) == [("CX:1", "second"), ("CX:2", "other")]
 
 
 def test_pajek_rejects_a_missing_id(spark):
