@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from citeweave.operators.frames import RoundStore
+
 # Rules as host, path start and verdict; the longest that fits decides.
 RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
          ("net", "/es/", "block"), ("net", "/fr/", "block"))
@@ -71,6 +73,20 @@ def labelled_urls(spark: SparkSession) -> DataFrame:
             .select(F.replace("form", F.lit("{}"), "name").alias("url"), "label", "weight"))
 
 
+def _fit(rows: DataFrame, stages: list) -> PipelineModel:
+    """Fit the stages and read the result back from a file, which holds only what scoring needs.
+
+    A freshly fitted model also keeps its training summary and with it the session, which can't be
+    sent to the tasks once the session has observed a metric.
+    """
+    store = RoundStore(rows.sparkSession, "url-model")
+    path = store.new_path()
+    Pipeline(stages=stages).fit(rows).save(path)
+    model = PipelineModel.load(path)
+    store.close()
+    return model
+
+
 def judge_urls(urls: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
     """Add host, path, rule, score and verdict (allow or block) to ``urls``.
 
@@ -81,7 +97,7 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str,
     tf = HashingTF(inputCol="_grams", outputCol="_features", numFeatures=BUCKETS, binary=True)
     fit = LogisticRegression(featuresCol="_features", probabilityCol="_probability", rawPredictionCol="_raw",
                              predictionCol="_prediction", weightCol="weight", regParam=0.01, maxIter=50)
-    model = Pipeline(stages=[tf, fit]).fit(_with_grams(labelled))
+    model = _fit(_with_grams(labelled), [tf, fit])
     listed = F.array(*[F.struct(F.lit(host).alias("host"), F.lit(path).alias("path"), F.lit(verdict).alias("verdict"))
                        for host, path, verdict in sorted(rules, key=lambda r: -len(r[0] + r[1]))])
     fits = F.get(F.filter(listed, lambda r: ((F.col("host") == r["host"]) | F.endswith("host", F.concat(F.lit("."), r["host"])))

@@ -184,6 +184,14 @@ def test_url_rules_and_model(spark):
     assert {r["url"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in judge_urls(urls, labelled_urls(spark)).collect()} == cases
 
 
+def test_urls_are_judged_in_a_session_that_observed_a_metric(spark):
+    from pyspark.sql import Observation, functions as F
+    from citeweave.llm.url_filter import judge_urls, labelled_urls
+    seen = Observation("urls")
+    urls = spark.createDataFrame([("https://casino-bets.example.org/9",)], "url string").observe(seen, F.count(F.lit(1)).alias("n"))
+    assert [r["verdict"] for r in judge_urls(urls, labelled_urls(spark)).collect()] == ["block"] and seen.get["n"] >= 1
+
+
 def test_words_in_the_path_decide_on_neutral_hosts(spark):
     from citeweave.llm.url_filter import judge_urls, labelled_urls
     # made-up urls
