@@ -34,17 +34,19 @@ class RoundStore:
     def put(self, df: DataFrame, pin: bool = False) -> DataFrame:
         """Write ``df`` and read it back.  Pinned tables stay until ``close``; the others are
         rounds, of which only the latest ``keep`` are kept."""
-        path = f"{self.root}/{'fixed' if pin else 'round'}-{self.rounds:05d}"
-        self.rounds += 1
+        path = self.new_path(pin)
         df.write.mode("errorifexists").parquet(path)
-        if pin:
-            self.pinned.append(path)
-        else:
-            self.written.append(path)
-            while len(self.written) > self.keep:
-                self._remove(self.written.pop(0))
+        while len(self.written) > self.keep:
+            self._remove(self.written.pop(0))
         return self.spark.read.parquet(path)
 
+    def new_path(self, pin: bool = True) -> str:
+        """An unused path for something else the job writes, which ``close`` removes too."""
+        path = f"{self.root}/{'fixed' if pin else 'round'}-{self.rounds:05d}"
+        self.rounds += 1
+        (self.pinned if pin else self.written).append(path)
+        return path
+
     def _remove(self, path: str) -> None:
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)

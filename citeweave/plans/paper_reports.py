@@ -267,5 +267,5 @@ def review_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(references, "uid", "left").join(citations, "uid", "left").na.fill(0, ["n_references", "n_citations"]) \
         .join(emb, "uid") \
         .withColumn("in_training", ~F.col("held_out"))
-    scored = train_and_score(labelled.withColumn("label", F.col("label").cast("double")))
+    scored = train_and_score(labelled)
     return scored.select("uid", F.col("label").cast("int"), "p_review", "held_out")

@@ -1,9 +1,14 @@
 """Reports whose answers are estimates or learned: checked against exact answers computed
 here, within the error each promises."""
 
+import os
+
 import numpy as np
+import pytest
+from pyspark.sql import Observation, functions as F
 
 from citeweave.plans import edge_reports, paper_reports
+from tests.conftest import data_root
 from tests.helpers import duck
 
 CLEAN = """WITH clean AS (SELECT DISTINCT uid, cited_uid FROM citation_links
@@ -52,8 +57,13 @@ def _auc(labels, scores):
     return greater / (len(pos) * len(neg))
 
 
-def test_review_classifier_generalises(spark, sf001):
-    rows = paper_reports.review_classifier(spark, sf001).collect()
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_review_classifier_generalises(spark, scale):
+    # a session that has observed a metric must still be able to score
+    seen = Observation("rows")
+    spark.range(5).observe(seen, F.count(F.lit(1)).alias("n")).count()
+    rows = paper_reports.review_classifier(spark, os.path.join(data_root(), scale)).collect()
+    assert seen.get == {"n": 5}
     held = [r for r in rows if r["held_out"]]
     assert all(r["held_out"] == (r["uid"][-1] in "01") for r in rows)
     assert all(0.0 <= r["p_review"] <= 1.0 for r in rows)
