@@ -43,12 +43,17 @@ def strip(c) -> Column:
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
-def venue_key(c) -> Column:
-    """Venue name trimmed and lower-cased; null, empty and NULL in any case mean no venue."""
+def present_key(c) -> Column:
+    """Text trimmed and lower-cased for comparison; null for null, empty and NULL in any case."""
     v = F.lower(strip(c))
     return F.when((v != "") & (v != "null"), v)
 
 
+def venue_key(c) -> Column:
+    """Venue name for comparison; null where there is none."""
+    return present_key(c)
+
+
 def is_review(c) -> Column:
     """True for the document type Review (trimmed, any case); null when the type is null."""
     return F.lower(strip(c)) == F.lit("review")

@@ -92,6 +92,30 @@ def edge_modules(edges: DataFrame, members: DataFrame, src: str = "uid", dst: st
     return join_split_hot(a, m_dst, dst, how, hot=hot)
 
 
+def place_by_neighbours(edges: DataFrame, members: DataFrame, paper_ids: DataFrame, hot: DataFrame | None = None,
+                        src: str = "uid", dst: str = "cited_uid") -> DataFrame:
+    """The top-level cluster that each paper without one is most linked to by citations.
+
+    ``members``: (node, cl_top); ``paper_ids``: (id), distinct.  Every clustered paper that cites or is cited
+    has one vote; equal clusters go to the smallest number.  Returns (uid, cl_top, n_in_cluster,
+    n_neighbors) for every paper that isn't in ``members``, with null and zeros where nothing votes.
+    Votes are added up per paper and cluster in each task, so a highly cited paper costs few rows.
+    """
+    left = paper_ids.join(members.select(F.col("node").alias("id")), "id", "left_anti")
+    voters = members.where("cl_top is not null")
+    cites = edges.join(left.select(F.col("id").alias(src)), src, "left_semi")
+    cites = join_split_hot(cites, voters.select(F.col("node").alias(dst), "cl_top"), dst, hot=hot) \
+        .select(F.col(src).alias("uid"), F.col(dst).alias("voter"), "cl_top")
+    cited = edges.join(voters.select(F.col("node").alias(src), "cl_top"), src)
+    cited = join_split_hot(cited, left.select(F.col("id").alias(dst)), dst, "left_semi", hot=hot) \
+        .select(F.col(dst).alias("uid"), F.col(src).alias("voter"), "cl_top")
+    votes = cites.unionByName(cited).distinct().groupBy("uid", "cl_top").agg(F.count(F.lit(1)).alias("n"))
+    winner = votes.groupBy("uid").agg(F.sum("n").alias("n_neighbors"), F.max(F.struct("n", (-F.col("cl_top")).alias("neg"))).alias("best"))
+    return left.withColumnRenamed("id", "uid").join(winner, "uid", "left").select(
+        "uid", (-F.col("best.neg")).alias("cl_top"), F.coalesce("best.n", F.lit(0)).cast("long").alias("n_in_cluster"),
+        F.coalesce("n_neighbors", F.lit(0)).cast("long").alias("n_neighbors"))
+
+
 def top_by_flow(clusters: DataFrame, k: int = 10, salt_buckets: int = 64) -> DataFrame:
     """The k highest-flow rows of every cl_top (ties by node_name), with their rank.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from citeweave.operators.frames import RoundStore
 from citeweave.operators.papers import latest_paper_rows
 
 CONTENT_FIELDS = ["title", "pub_date", "doi", "title_source", "subject_extended",
@@ -31,6 +32,43 @@ def append_edges(spark: SparkSession, table_path: str, incoming: DataFrame,
     return n
 
 
+def edges_to_add(stored: DataFrame, known: DataFrame, arriving: DataFrame, store: RoundStore, src: str = "uid",
+                 dst: str = "cited_uid") -> DataFrame:
+    """The edges that a stored pruned network lacks once more citations arrive: (src, dst, reason).
+
+    ``stored`` is the network pruned from the clean edges ``known``; ``arriving`` are the clean edges of
+    new exports.  ``reason`` is 'revived' for known edges that the prune had removed, else 'new'.
+
+    Stored edges never have to leave, as citations are only added, and their ends need no counting: a
+    cited paper in the stored network already cites something or is cited twice.  So only the edges
+    outside it are counted.  One of them stays out if nothing else cites its target and that cites nothing.
+    """
+    pairs = (known.select(src, dst, F.lit(True).alias("_known")).unionByName(arriving.select(src, dst, F.lit(False).alias("_known")))
+             .groupBy(src, dst).agg(F.max("_known").alias("_known")))
+    outside = store.put(pairs.join(stored.select(src, dst), [src, dst], "left_anti"), pin=True)
+    single = outside.groupBy(dst).agg(F.count(F.lit(1)).alias("_n"), F.min(src).alias(src)).where("_n = 1").drop("_n")
+    safe = (outside.select(F.col(src).alias(dst)).unionByName(stored.select(F.explode(F.array(src, dst)).alias(dst)))).distinct()
+    dead_ends = single.join(safe, dst, "left_anti")
+    return outside.join(dead_ends, [src, dst], "left_anti") \
+        .select(src, dst, F.when(F.col("_known"), "revived").otherwise("new").alias("reason"))
+
+
+def refresh_network(spark: SparkSession, network_table: str, known: DataFrame, arriving: DataFrame) -> int:
+    """Append to a stored pruned network the edges that arriving citations add or bring back.
+
+    A rerun after a stop or a success adds no edge twice: the append commits as a whole, and edges
+    already in the table are left out.  Returns the number of edges added.
+    """
+    stored = spark.read.parquet(network_table)
+    store = RoundStore(spark, "network-refresh")
+    added = store.put(edges_to_add(stored, known, arriving, store).select(*stored.columns), pin=True)
+    n = added.count()
+    if n:
+        added.write.mode("append").parquet(network_table)
+    store.close()
+    return n
+
+
 def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert a batch of paper records into a table keyed by uid: the record with the greatest
     export time wins, ties go to the smallest text; applying a batch twice changes nothing."""

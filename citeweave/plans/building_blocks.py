@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from citeweave.functions.dates import parse_pub_date as parse_date
 from citeweave.operators import citations as E
 from citeweave.operators import graph as G
+from citeweave.operators.frames import RoundStore
 from citeweave.operators.papers import kept_paper_rows
 from citeweave.plans.build_citations import citation_network
 from citeweave.plans.build_papers import build_papers
@@ -116,7 +117,7 @@ JOIN v s ON s.node_name = p.uid JOIN v d ON d.node_name = p.cited_uid"""
 
 def encode_arcs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pruned network's edges as pairs of dense vertex numbers."""
-    edges = citation_network(citation_links(spark, tables_dir))
+    edges = RoundStore(spark, "arcs").put(citation_network(citation_links(spark, tables_dir)))
     vertices, _ = G.vertex_index(edges)
     return G.encode_arcs(edges, vertices)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from citeweave.operators import citations as E
+from citeweave.operators.frames import RoundStore
 from citeweave.operators.papers import kept_paper_rows, paper_ids
 from citeweave.operators.sketches import approx_distinct, heavy_hitters
 from citeweave.plans.sql_parts import CLEAN_EDGES, KEPT_PAPERS, PRUNED_EDGES
@@ -211,6 +212,27 @@ def append_citation_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return new_edges(existing, incoming)
 
 
+REFRESH_PRUNED_NETWORK_SQL = """WITH s AS (SELECT DISTINCT uid, cited_uid, shard = 0 AS known FROM citation_links
+  WHERE cited_uid IS NOT NULL AND cited_uid <> 'NULL'),
+o AS (SELECT uid, cited_uid FROM s WHERE known), a AS (SELECT DISTINCT uid, cited_uid FROM s),
+stored AS (SELECT * FROM o WHERE cited_uid IN (SELECT uid FROM o)
+  OR cited_uid IN (SELECT cited_uid FROM o GROUP BY cited_uid HAVING count(*) >= 2)),
+now AS (SELECT * FROM a WHERE cited_uid IN (SELECT uid FROM a)
+  OR cited_uid IN (SELECT cited_uid FROM a GROUP BY cited_uid HAVING count(*) >= 2))
+SELECT n.uid, n.cited_uid, CASE WHEN o.uid IS NULL THEN 'new' ELSE 'revived' END AS reason FROM now n
+LEFT JOIN o USING (uid, cited_uid) WHERE NOT EXISTS (SELECT 1 FROM stored t WHERE t.uid = n.uid AND t.cited_uid = n.cited_uid)"""
+
+
+def refresh_pruned_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The edges that the network of the first database's export lacks once the other rows arrive."""
+    from citeweave.operators.history import edges_to_add
+    store = RoundStore(spark, "refresh")
+    links = citation_links(spark, tables_dir)
+    known = E.clean_edges(links.where("shard = 0"))
+    stored = store.put(E.prune_once(known), pin=True)
+    return store.finish(edges_to_add(stored, known, E.clean_edges(links.where("shard <> 0")), store))
+
+
 # --- sketches ------------------------------------------------------------------------------
 
 def approx_distinct_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:

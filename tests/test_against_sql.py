@@ -42,6 +42,11 @@ CASES = [
     ("edge_reports", "papers_without_citations", "PAPERS_WITHOUT_CITATIONS_SQL"),
     ("edge_reports", "stage_network_summary", "STAGE_NETWORK_SUMMARY_SQL"),
     ("edge_reports", "append_citation_export", "APPEND_CITATION_EXPORT_SQL"),
+    ("edge_reports", "refresh_pruned_network", "REFRESH_PRUNED_NETWORK_SQL"),
+    ("merge_papers", "merge_duplicate_papers", "MERGE_DUPLICATE_PAPERS_SQL"),
+    ("influence_reports", "review_reading_list", "REVIEW_READING_LIST_SQL"),
+    ("influence_reports", "extend_clusters", "EXTEND_CLUSTERS_SQL"),
+    ("influence_reports", "field_normalized_citations", "FIELD_NORMALIZED_CITATIONS_SQL"),
     ("cluster_reports", "cluster_sizes", "CLUSTER_SIZES_SQL"),
     ("cluster_reports", "bottom_clusters", "BOTTOM_CLUSTERS_SQL"),
     ("cluster_reports", "hierarchy_stats", "HIERARCHY_STATS_SQL"),

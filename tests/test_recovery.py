@@ -52,5 +52,5 @@ def test_white_space_of_any_kind_is_trimmed(spark):
 def test_large_cluster_without_inner_edges_stays_whole(spark):
     from citeweave.operators.communities import split_scopes
     members = spark.range(120).select(F.col("id").cast("string").alias("node"), F.lit("1").alias("scope"), F.lit(1 / 120).alias("p"))
-    edges = spark.createDataFrame([], "u string, v string, w double")
-    assert split_scopes(members, edges, 100).select("module").distinct().count() == 1
+    edges = spark.createDataFrame([], "scope string, u string, v string, w double")
+    assert split_scopes(members, edges).select("module").distinct().count() == 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citeweave.operators.graph import weakly_connected_components
 from citeweave.operators.joins import join_split_hot, semi_join_split_hot
 from citeweave.operators.pairs import coupled_citations
-from citeweave.plans.maintain import append_exports, check_papers
+from citeweave.plans.maintain import append_exports, check_papers, refresh_exports, upsert_papers
 from citeweave.sources.jdbc import key_range_predicates
 
 
@@ -66,3 +66,65 @@ def test_checked_papers_are_clean_or_quarantined(spark, tmp_out, odd_dir):
     good, bad = spark.read.parquet(clean), spark.read.parquet(quarantine)
     assert good.count() + bad.count() == spark.read.parquet(records).count()
     assert bad.count() and bad.where(F.size("_issues") == 0).isEmpty()
+
+
+def test_refreshed_network_equals_a_full_build(spark, tmp_out):
+    from citeweave.operators.citations import clean_edges, prune_once
+    # b was cited once and cited nothing; it returns with its second citation, and c with its first reference
+    known, arriving = [("a", "b"), ("x", "c"), ("x", "a"), ("x", "d")], [("e", "b"), ("c", "f"), ("a", "b"), ("x", "g"), ("y", None)]
+    files = []
+    for name, rows in (("known", known), ("arriving", arriving)):
+        files.append(os.path.join(tmp_out, f"{name}.tsv"))
+        with open(files[-1], "w") as f:
+            f.write("uid\tcited_uid\n" + "".join(f"{u}\t{v or 'NULL'}\n" for u, v in rows))
+    schema, table = "uid string, cited_uid string", os.path.join(tmp_out, "network")
+    prune_once(spark.createDataFrame(known, schema)).write.parquet(table)
+    assert refresh_exports(spark, table, files[:1], files[:1]) == 0
+    assert refresh_exports(spark, table, files[:1], files[1:]) == 3
+    assert refresh_exports(spark, table, files[:1], files[1:]) == 0
+    full = prune_once(clean_edges(spark.createDataFrame(known + arriving, schema)))
+    assert sorted(map(tuple, spark.read.parquet(table).collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_papers_are_merged_through_a_chain_of_dois(spark, tmp_out):
+    from citeweave.plans.merge_papers import run
+    records = spark.createDataFrame([("p3", " 10.1/A "), ("p2", "10.1/a"), ("p2", "10.1/b"), ("p1", "10.1/B"), ("p9", "NULL"), ("p8", "null"),
+                                     ("p7", ""), ("p6", None)], "uid string, doi string")
+    # p2 cites p1: the same paper under two ids; p4 cites itself
+    links = spark.createDataFrame([("p2", "p1"), ("p4", "p3"), ("p4", "p2"), ("p4", "p4"), ("p5", "p1"), ("p3", "p8"), ("p5", "p8")],
+                                  "uid string, cited_uid string")
+    ids, network = os.path.join(tmp_out, "ids"), os.path.join(tmp_out, "network")
+    run(spark, links, records, ids, network)
+    assert sorted(map(tuple, spark.read.parquet(ids).collect())) == [("p2", "p1"), ("p3", "p1")]
+    assert sorted(map(tuple, spark.read.parquet(network).collect())) == [("p1", "p8"), ("p4", "p1"), ("p4", "p4"), ("p5", "p1"), ("p5", "p8")]
+    with pytest.raises(FileExistsError):
+        run(spark, links, records, ids, os.path.join(tmp_out, "other"))
+
+
+def test_paper_exports_are_merged_as_they_arrive(spark, tmp_out, sf0001):
+    from citeweave.plans.paper_reports import upsert_paper_metadata
+    records = spark.read.parquet(os.path.join(sf0001, "paper_records.parquet"))
+    exports, table, progress = (os.path.join(tmp_out, name) for name in ("exports", "table", "progress"))
+    for k in range(2):
+        records.where(F.col("shard") == k).write.mode("append").parquet(exports)
+        upsert_papers(spark, exports, table, progress, os.path.join(tmp_out, f"papers{k}"))
+    got, want = spark.read.parquet(os.path.join(tmp_out, "papers1")), upsert_paper_metadata(spark, sf0001)
+    assert got.count() == want.count() and got.select(*want.columns).exceptAll(want).isEmpty()
+
+
+def test_storage_that_can_concatenate_files_joins_them_itself(spark):
+    from citeweave.plans.graph_reports import join_files
+
+    class Storage:                                      # stands in for a file system with its own concatenation
+        calls = []
+
+        def concat(self, first, rest):
+            self.calls.append(("concat", first.toString(), [p.toString() for p in rest]))
+
+        def rename(self, source, target):
+            self.calls.append(("rename", source.toString(), target.toString()))
+            return True
+
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    join_files(spark, Storage(), [path(f"/parts/{k}") for k in range(3)], path("/network.net"))
+    assert Storage.calls == [("concat", "/parts/0", ["/parts/1", "/parts/2"]), ("rename", "/parts/0", "/network.net")]
