@@ -8,7 +8,6 @@ are a bounded sample of labelled documents, and every document is scored in full
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +18,6 @@ WINDOW = 256                  # bytes
 FILTERS = {2: 16, 3: 16}      # filters by width
 SAMPLE_PER_LANGUAGE = 1500    # training windows of each language, on average
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -127,8 +125,9 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     """Predict the language of every whole text with a network trained on ``docs``' own labels.
 
     Returns one row per input row: doc_id, text_id (a hash of the text), held_out, lang_pred,
-    score (0 to 1), has_letter and agrees (the prediction is the document's label; null without one).  Texts that are null or have no letter, and all texts if nothing is labelled,
-    get ``und`` and 0.  Training reads text and lang of documents that aren't held out; a
+    score (0 to 1), has_letter and agrees (the prediction is the document's label; null without one).
+    Texts that are null or have no Unicode letter, and all texts if nothing is labelled, get ``und`` and 0;
+    an empty table gives an empty result.  Training reads text and lang of documents that aren't held out; a
     prediction depends on the text alone.
     """
     windows, langs = training_windows(docs)
@@ -139,7 +138,7 @@ def identify_languages(docs: DataFrame) -> DataFrame:
         for batch in batches:
             langs, scores, lettered = [], [], []
             for text in batch["text"]:
-                lettered.append(bool(text and _LETTER.search(text)))
+                lettered.append(any(map(str.isalpha, text or "")))
                 if net is None or not lettered[-1]:
                     langs.append(UNDETERMINED)
                     scores.append(0.0)

@@ -13,13 +13,21 @@ _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool
 
 
 def canonical(value) -> str:
-    """JSON with sorted keys and no blanks."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and no blanks; raises ValueError for what JSON or UTF-8 can't hold."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    text.encode("utf-8")                                # half of a surrogate pair fails here
+    return text
 
 
-def schema_error(value, schema: dict, at: str = "$") -> str | None:
+def _no_constant(name: str):
+    raise ValueError(f"{name} isn't JSON")
+
+
+def schema_error(value, schema: dict | bool, at: str = "$") -> str | None:
     """The first way in which a value departs from a JSON schema: type, enum, required,
-    properties, additionalProperties and items are checked."""
+    properties, additionalProperties and items are checked; ``true`` allows all and ``false`` nothing."""
+    if isinstance(schema, bool):
+        return None if schema else f"{at}: not expected"
     kinds = schema.get("type")
     if kinds:
         kinds = [kinds] if isinstance(kinds, str) else kinds
@@ -43,20 +51,33 @@ def schema_error(value, schema: dict, at: str = "$") -> str | None:
     return None
 
 
+def check_arguments(arguments: str | None, schema: str | None) -> tuple[str | None, object]:
+    """The first fault of a call's arguments, if any, and their value; what isn't usable JSON stays text."""
+    try:
+        value = json.loads(arguments or "", parse_constant=_no_constant)
+        canonical(value)
+    except RecursionError:
+        return "$: nested too deeply", arguments
+    except UnicodeEncodeError:
+        return "$: half a character", arguments
+    except ValueError:
+        return "$: not JSON", arguments
+    if schema is None:
+        return "unknown tool", value
+    try:
+        return schema_error(value, json.loads(schema)), value
+    except (ValueError, KeyError, TypeError, AttributeError, RecursionError):       # not JSON, an unknown type or a wrong form
+        return "unusable schema", value
+
+
 def _serialise(batches):
     for batch in batches:
         out = []
         for call_id, name, arguments, schema, result in zip(*(batch[c] for c in ("call_id", "name", "arguments", "schema", "result"))):
-            parsed, error = None, None
-            try:
-                parsed = json.loads(arguments or "")
-            except ValueError:
-                error = "$: not JSON"
-            if error is None:
-                error = "unknown tool" if schema is None else schema_error(parsed, json.loads(schema))
-            out.append((error, canonical({"id": call_id, "name": name, "arguments": arguments if parsed is None else parsed, "result": result})))
+            error, value = check_arguments(arguments, schema)
+            out.append((error, canonical({"id": call_id, "name": name, "arguments": value, "result": result})))
         yield batch[["conv_id", "turn", "call_id", "depth", "linked"]].assign(
-            error=pd.array([e for e, _ in out], "string"), json=[text for _, text in out])
+            error=pd.array([e for e, _ in out], "string"), json=pd.array([text for _, text in out], "string"))
 
 
 def link_tool_calls(spark: SparkSession, calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -68,7 +89,9 @@ def link_tool_calls(spark: SparkSession, calls: DataFrame, results: DataFrame, s
     turn, call_id, depth, linked, error and json.  Sorting a conversation by depth, turn and call_id
     puts every call after those it depends on; calls in or behind a dependency cycle have depth null.
     Of repeated calls or results the earliest counts.  A call without a result isn't linked; calls
-    and results without an id are ignored, and so are dependencies on unknown calls.
+    and results without an id are ignored, and so are dependencies on unknown calls.  Arguments that
+    aren't JSON, hold ``NaN`` or half a surrogate pair, or are nested too deeply stay text, and ``error``
+    says so, as it does for a schema that can't be used.  An empty table gives an empty result.
     """
     store = RoundStore(spark, "tool-calls", keep=2)
     key = ["conv_id", "call_id"]

@@ -25,12 +25,13 @@ def _row() -> F.Column:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents whose language can be told; texts without a letter go.
 
-    A prediction counts if its score is no lower than that of every right answer on the labelled
-    documents held out of training.  Without such documents all texts with a letter stay.
+    A prediction counts if its score is no lower than what 999 of 1000 right answers reach on the
+    labelled documents held out of training, however many those are.  Without such documents all texts
+    with a letter stay.
     """
     store = RoundStore(spark, "unknown-languages", keep=2)
     found = store.put(identify_languages(docs))
-    least = found.where("held_out and agrees").agg(F.min("score")).first()[0] or 0.0
+    least = found.where("held_out and agrees").agg(F.percentile_approx("score", 0.001, 100_000)).first()[0] or 0.0
     rejected = store.put(found.where(~F.col("has_letter") | (F.col("score") < least))
                          .select(F.struct(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text_id").alias("_row")).distinct())
     return join_few(docs.withColumn("_row", _row()), rejected, "_row", "left_anti").select(*docs.columns)

@@ -161,6 +161,8 @@ def test_languages_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = identify_languages(docs).where("held_out").join(docs.select("doc_id", "lang"), "doc_id").collect()
     assert np.mean([r["lang"] == r["lang_pred"] for r in rows]) > 0.97
+    signs = identify_languages(_docs(spark, [(1, "½ ² ① Ⅷ 12_3", None, "a")])).first()
+    assert (signs["lang_pred"], signs["has_letter"]) == ("und", False)
     odd = identify_languages(_docs(spark, ODD)).collect()
     assert len(odd) == len(ODD) and {r["lang_pred"] for r in odd if r["doc_id"] in (1, 2, 3, 6)} == {"und"}
 
@@ -226,6 +228,24 @@ def test_tool_calls_are_linked_and_ordered(spark):
     assert found["b"]["json"] == '{"arguments":{"x":"é","y":1},"id":"b","name":"f","result":null}'
 
 
+def test_any_argument_text_gives_json_and_the_fault(spark):
+    from citeweave.llm.tool_calls import link_tool_calls
+    # made-up arguments and schemas
+    cases = {"half": ('{"x": "\\ud83d"}', "any", "$: half a character"), "deep": ("[" * 100_000, "any", "$: nested too deeply"),
+             "nan": ('{"x": NaN}', "any", "$: not JSON"), "huge": ('{"x": 1e999}', "any", "$: not JSON"), "null": ("null", "any", None),
+             "none": (None, "any", "$: not JSON"), "never": ("1", "never", "$: not expected"), "broken": ("1", "broken", "unusable schema"),
+             "odd": ("1", "odd", "unusable schema"), "list": ("1", "list", "unusable schema"), "long": (json.dumps("x" * 300_000), "any", None)}
+    calls = spark.createDataFrame([(1, 1, k, tool, text, None, "x") for k, (text, tool, _) in cases.items()],
+                                  "conv_id long, turn long, call_id string, name string, arguments string, after array<string>, json string")
+    results = spark.createDataFrame([], "conv_id long, call_id string, turn long, text string")
+    schemas = spark.createDataFrame([("any", "true"), ("never", "false"), ("broken", "{"), ("odd", '{"type": "date"}'), ("list", "[1]")],
+                                    "name string, schema string")
+    found = {r["call_id"]: r for r in link_tool_calls(spark, calls, results, schemas).collect()}
+    assert {k: r["error"] for k, r in found.items()} == {k: error for k, (_, _, error) in cases.items()}
+    assert json.loads(found["null"]["json"])["arguments"] is None and json.loads(found["deep"]["json"])["arguments"] == "[" * 100_000
+    assert link_tool_calls(spark, calls.limit(0), results, schemas).count() == 0
+
+
 def test_language_stage_uses_the_prediction_and_needs_no_labels(spark, sf001):
     import corpus_pipeline
     from pyspark.sql import functions as F
