@@ -131,3 +131,22 @@ def top_by_flow(clusters: DataFrame, k: int = 10, salt_buckets: int = 64) -> Dat
     w2 = Window.partitionBy("cl_top").orderBy(*order)
     return stage1.withColumn("rank", F.row_number().over(w2).cast("int")).where(F.col("rank") <= k) \
         .select("cl_top", "rank", "node_name", "flow")
+
+
+def label_terms(papers: DataFrame, size: int = 10) -> DataFrame:
+    """(cl_top, rank, term, n_papers, score): the title words that set a cluster's papers apart.
+
+    ``papers``: one row per paper with cl_top and title, written, as it is read three times.  With a and b
+    the share of the cluster's and of all papers that have a word, its score is a ln(a / b).  Words are
+    lower-cased runs of letters and digits.  Papers are counted per cluster and word before they are
+    shuffled, and each task keeps only its best ``size`` words of a cluster.
+    """
+    total = papers.count()
+    sizes = papers.groupBy("cl_top").agg(F.count(F.lit(1)).alias("_size"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{N}]+"), 0))
+    counts = papers.select("cl_top", F.explode(words).alias("term")).groupBy("cl_top", "term").agg(F.count(F.lit(1)).alias("n_papers"))
+    everywhere = counts.groupBy("term").agg(F.sum("n_papers").alias("_all"))
+    a, b = F.col("n_papers") / F.col("_size"), F.col("_all") / F.lit(total)
+    scored = join_split_hot(counts, everywhere, "term").join(sizes, "cl_top").where(a > b).withColumn("score", a * F.ln(a / b))
+    best = Window.partitionBy("cl_top").orderBy(F.desc("score"), "term")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= size).select("cl_top", "rank", "term", "n_papers", "score")

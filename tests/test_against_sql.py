@@ -79,6 +79,7 @@ CASES = [
     ("title_reports", "vocabulary_coverage", "VOCABULARY_COVERAGE_SQL"),
     ("title_reports", "cluster_title_centroids", "CLUSTER_TITLE_CENTROIDS_SQL"),
     ("title_reports", "embedding_cluster_cohesion", "EMBEDDING_CLUSTER_COHESION_SQL"),
+    ("title_reports", "cluster_label_terms", "CLUSTER_LABEL_TERMS_SQL"),
     ("graph_reports", "vertex_index", "VERTEX_INDEX_SQL"),
     ("graph_reports", "export_pajek", "EXPORT_PAJEK_SQL"),
     ("graph_reports", "citation_triangles", "CITATION_TRIANGLES_SQL"),
