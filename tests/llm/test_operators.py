@@ -213,6 +213,48 @@ def test_licence_notices(spark):
     assert found == {(20, 1, "MIT"), (21, 0, "Apache"), (22, 1, "Creative Commons"), (22, 3, "Creative Commons")}
 
 
+def test_licence_notices_are_found_wrapped_and_by_name(spark):
+    import textwrap
+
+    from pyspark.sql import Observation, functions as F
+    from citeweave.llm.licenses import NAMES, find_licenses
+    # standard notices of each family, in wording that the training notices only partly share
+    notices = {
+        "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+               "(the \"Software\"), to deal in the Software without restriction.",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+               "provided that the above copyright notice and this permission notice appear in all copies.",
+        "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+               "as published by the Free Software Foundation, either version 3 of the License, or any later version.",
+        "LGPL": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+                "as published by the Free Software Foundation.",
+        "AGPL": "You should have received a copy of the GNU Affero General Public License along with this program.",
+        "Apache": "Licensed under the Apache License, Version 2.0 (the \"License\").",
+        "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that they keep this notice.",
+        "MPL": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Eclipse": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "CC0": "To the extent possible under law, the author has waived all copyright and related rights to this work.",
+        "Creative Commons": "This work is licensed under a Creative Commons Attribution 4.0 International License."}
+    assert set(notices) == set(NAMES)
+    rows, expected = list(ODD), set()
+    for n, (family, notice) in enumerate(notices.items()):
+        forms = (notice, "\n".join(textwrap.wrap(notice, 45)), "\r\n".join(" * " + line for line in textwrap.wrap(notice, 60)),
+                 f"The garden was closed. {notice} The walk led home.", f"SPDX-License-Identifier: {NAMES[family][1]}", f"Released under the {NAMES[family][0]}")
+        for k, text in enumerate(forms):
+            rows.append((1000 + 10 * n + k, f"An ordinary first line.\n\n{text}\n\nMore text.", "en", "a"))
+            expected.add((1000 + 10 * n + k, 2, family))
+    # licences of no listed family, and prose
+    rows += [(2000 + k, text, "en", "a") for k, text in enumerate((
+        "SPDX-License-Identifier: Zlib", "This project is licensed under the Zlib License.", "Her license was released under the terms of the contract."))]
+    seen = Observation("documents")
+    docs = _docs(spark, rows)
+    docs.observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    found = find_licenses(spark, docs).collect()
+    assert {(r["doc_id"], r["position"], r["family"]) for r in found} == expected
+    assert find_licenses(spark, docs.limit(0)).count() == 0
+
+
 def test_tool_calls_are_linked_and_ordered(spark):
     from citeweave.llm.tool_calls import link_tool_calls
     # made-up calls: b needs a, c and d need each other
