@@ -16,7 +16,7 @@ from citeweave.operators.components import connected_components
 from citeweave.llm.frames import sorted_runs
 from citeweave.operators.frames import RoundStore
 
-BLOCK_DIMS = 8         # dimensions of one block
+BLOCK_DIMS = 16        # dimensions of one block
 CELL_ROWS = 1000       # rows of either side of a grid cell that meet in one task
 _POINT = "cell long, visitor boolean, node long, block int, point array<float>"
 

@@ -145,15 +145,27 @@ def test_long_passages_are_found_at_the_edit_limit(length):
 
 def test_embedding_links_equal_all_pairs(spark):
     from citeweave.llm.embedding_duplicates import link_embeddings
-    rng = np.random.default_rng(2)
-    centres = rng.normal(size=(10, 16))
-    x = [(centres[k % 10] + rng.normal(size=16) * rng.uniform(0, 0.4)).tolist() for k in range(200)]
-    rows = [(k, v, k % 2) for k, v in enumerate(x)] + [(300, x[0], 0), (301, None, 0), (302, [0.0] * 16, 0), (303, [None] * 16, 0),
-                                                       (304, [float("nan")] * 16, 0), (305, x[0], None), (306, [], 0)]
-    found = {r["vec_id"]: r["n_links"] for r in
-             link_embeddings(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    rng, dims = np.random.default_rng(2), 40
+    centres = rng.normal(size=(10, dims))
+    x = [(centres[k % 10] + rng.normal(size=dims) * rng.uniform(0, 0.4)).tolist() for k in range(200)]
+    rows = [(k, v, k % 2) for k, v in enumerate(x)] + [(300, x[0], 0), (301, None, 0), (302, [0.0] * dims, 0), (303, [None] * dims, 0),
+                                                       (304, [float("nan")] * dims, 0), (305, x[0], None), (306, [], 0)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").selectExpr("*", "'x' AS node", "'y' AS copies")
+    found = {r["vec_id"]: r for r in link_embeddings(spark, vectors).collect()}
     sound = [(i, np.array(v) / np.linalg.norm(v), label) for i, v, label in rows if label is not None and i <= 300]
-    assert found == {i: 0 for i in range(301, 307)} | {i: sum(a @ b >= 0.93 for j, b, m in sound if m == k and j != i) for i, a, k in sound}
+    linked = {i: {j for j, b, m in sound if m == k and j != i and a @ b >= 0.93} for i, a, k in sound} | {i: set() for i in range(301, 307)}
+    assert {i: r["n_links"] for i, r in found.items()} == {i: len(others) for i, others in linked.items()}
+
+    def smallest_reachable(start):
+        reached, ahead = {start}, [start]
+        while ahead:
+            new = linked[ahead.pop()] - reached
+            reached |= new
+            ahead += new
+        return min(reached)
+
+    assert {i: (r["component_id"], r["kept"]) for i, r in found.items()} == {i: (smallest_reachable(i), smallest_reachable(i) == i) for i in linked}
+    assert link_embeddings(spark, vectors.limit(0)).count() == 0
 
 
 def test_languages_on_held_out_documents(spark, sf001):
