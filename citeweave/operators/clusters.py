@@ -150,3 +150,29 @@ def label_terms(papers: DataFrame, size: int = 10) -> DataFrame:
     scored = join_split_hot(counts, everywhere, "term").join(sizes, "cl_top").where(a > b).withColumn("score", a * F.ln(a / b))
     best = Window.partitionBy("cl_top").orderBy(F.desc("score"), "term")
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= size).select("cl_top", "rank", "term", "n_papers", "score")
+
+
+def related_papers(clusters: DataFrame, paper_ids: DataFrame, size: int = 10) -> DataFrame:
+    """For each paper, the ``size`` others that share the most modules with it, then those with the highest flow.
+
+    A paper's modules are the beginnings of its path ``cl`` without the whole path.  ``paper_ids``: distinct
+    ids (id).  Returns (uid, rank, recommended_uid, level, flow), ties to the smaller id; level is the number of
+    shared modules.  Papers without a finite flow get recommendations but aren't recommended.
+
+    Papers of one bottom module share one list.  It needs only the best ``2 * size`` of each module around it:
+    a deeper module with more than ``size`` papers fills the list itself, and a smaller one can't hide more.
+    """
+    papers = (cluster_rows_by_name(clusters).join(paper_ids.select(F.col("id").alias("node_name")), "node_name", "left_semi")
+              .select(F.col("node_name").alias("uid"), F.split("cl", ":").alias("_parts"), "flow")
+              .where(F.size("_parts") > 1).select("uid", "flow", F.slice("_parts", F.lit(1), F.size("_parts") - 1).alias("path")))
+    modules = F.explode(F.transform(F.sequence(F.lit(1), F.size("path")), lambda k: F.slice("path", F.lit(1), k))).alias("module")
+    best = Window.partitionBy("module").orderBy(F.desc("flow"), "uid")
+    tops = (papers.where("flow is not null and not isnan(flow) and abs(flow) < double('infinity')").select("uid", "flow", modules)
+            .withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= 2 * size)
+            .select("module", F.struct((-F.size("module")).alias("depth"), (-F.col("flow")).alias("less"), F.col("uid").alias("id"), "flow").alias("entry")))
+    nearest = (papers.select("path").distinct().select("path", modules).join(tops, "module")
+               .groupBy("path", "entry.id").agg(F.min("entry").alias("entry"))                   # at its deepest shared module
+               .groupBy("path").agg(F.slice(F.sort_array(F.collect_list("entry")), 1, size + 1).alias("entries")))
+    others = F.slice(F.filter("entries", lambda e: e["id"] != F.col("uid")), 1, size)
+    return (join_split_hot(papers.select("uid", "path"), nearest, "path").select("uid", F.posexplode(others).alias("_at", "_e"))
+            .select("uid", (F.col("_at") + 1).alias("rank"), F.col("_e.id").alias("recommended_uid"), (-F.col("_e.depth")).alias("level"), "_e.flow"))

@@ -252,3 +252,18 @@ def review_share_per_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_papers"),
         F.count(F.when(F.coalesce(is_review("doc_type"), F.lit(False)), 1)).alias("n_reviews"))
     return out.withColumn("share", F.col("n_reviews") / F.col("n_papers"))
+
+
+RECOMMEND_RELATED_PAPERS_SQL = f"""WITH {CLUSTER_BY_NAME},
+p AS (SELECT node_name AS uid, flow, string_split(cl, ':') AS parts FROM cl_rows WHERE node_name IN (SELECT uid FROM paper_records)),
+k AS (SELECT uid, flow, parts, unnest(range(1, len(parts))) AS depth FROM p),
+m AS (SELECT uid, flow, array_to_string(parts[1:depth], ':') AS module FROM k),
+s AS (SELECT a.uid, b.uid AS recommended_uid, CAST(count(*) AS INTEGER) AS level, b.flow FROM m a JOIN m b ON b.module = a.module AND b.uid <> a.uid
+      WHERE isfinite(b.flow) GROUP BY a.uid, b.uid, b.flow),
+r AS (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY level DESC, flow DESC, recommended_uid) AS rank FROM s)
+SELECT uid, rank, recommended_uid, level, flow FROM r WHERE rank <= 10"""
+
+
+def recommend_related_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten papers closest to each clustered paper in the cluster hierarchy, highest flow first."""
+    return C.related_papers(cluster_assignments(spark, tables_dir), paper_ids(paper_records(spark, tables_dir)))

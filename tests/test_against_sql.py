@@ -47,6 +47,9 @@ CASES = [
     ("influence_reports", "review_reading_list", "REVIEW_READING_LIST_SQL"),
     ("influence_reports", "extend_clusters", "EXTEND_CLUSTERS_SQL"),
     ("influence_reports", "field_normalized_citations", "FIELD_NORMALIZED_CITATIONS_SQL"),
+    ("influence_reports", "reference_diversity", "REFERENCE_DIVERSITY_SQL"),
+    ("cluster_reports", "recommend_related_papers", "RECOMMEND_RELATED_PAPERS_SQL"),
+    ("stream_reports", "stream_resolved_citations", "STREAM_RESOLVED_CITATIONS_SQL"),
     ("cluster_reports", "cluster_sizes", "CLUSTER_SIZES_SQL"),
     ("cluster_reports", "bottom_clusters", "BOTTOM_CLUSTERS_SQL"),
     ("cluster_reports", "hierarchy_stats", "HIERARCHY_STATS_SQL"),
