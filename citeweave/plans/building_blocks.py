@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from citeweave.functions.dates import parse_pub_date as parse_date
 from citeweave.operators import citations as E
 from citeweave.operators import graph as G
+from citeweave.operators import papers as P
 from citeweave.operators.frames import RoundStore
-from citeweave.operators.papers import kept_paper_rows
+from citeweave.operators.joins import hot_targets, semi_join_split_hot
 from citeweave.plans.build_citations import citation_network
 from citeweave.plans.build_papers import build_papers
+from citeweave.plans.filter_citations import FILTER_CITATIONS_SQL, clustered_network, restrict_to_ids
 from citeweave.plans.sql_parts import (CLEAN_EDGES, CLUSTER_BY_NAME, DATED_PAPERS, KEPT_PAPERS,
                                        PRUNED_EDGES, parsed_date)
-from citeweave.sources.tables import citation_links, paper_records
+from citeweave.sources.tables import citation_links, cluster_assignments, paper_records
 
 DROP_NULL_SENTINEL_SQL = """SELECT uid, cited_uid, shard, exported_at FROM citation_links
 WHERE cited_uid IS NOT NULL AND cited_uid <> 'NULL'"""
@@ -70,7 +72,51 @@ DEDUPE_BY_KEY_SQL = f"""WITH {KEPT_PAPERS} SELECT uid, shard, title, pub_date, d
 
 def dedupe_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One whole raw record per paper id: smallest shard, then smallest text fields."""
-    return kept_paper_rows(paper_records(spark, tables_dir))
+    return P.kept_paper_rows(paper_records(spark, tables_dir))
+
+
+RESTRICT_TO_KEYS_SQL = f"""WITH {CLEAN_EDGES}
+SELECT uid, cited_uid FROM clean WHERE cited_uid IN (SELECT uid FROM paper_records)"""
+
+
+def restrict_to_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean edges whose cited paper has a record of its own: the references that can be looked up."""
+    links = citation_links(spark, tables_dir)
+    keys = P.paper_ids(paper_records(spark, tables_dir)).withColumnRenamed("id", "cited_uid")
+    return semi_join_split_hot(E.clean_edges(links), keys, "cited_uid", hot=hot_targets(links)).select("uid", "cited_uid")
+
+
+INDUCED_SUBGRAPH_SQL = f"""WITH {CLEAN_EDGES}, nodes AS (SELECT node_name FROM cluster_assignments)
+SELECT uid, cited_uid FROM clean WHERE uid IN (SELECT node_name FROM nodes) AND cited_uid IN (SELECT node_name FROM nodes)"""
+
+
+def induced_subgraph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean edges between nodes of the clustering, whether or not they have a record or survive the prune."""
+    links = citation_links(spark, tables_dir)
+    nodes = cluster_assignments(spark, tables_dir).select(F.col("node_name").alias("id"))
+    return restrict_to_ids(E.clean_edges(links), nodes, hot=hot_targets(links))
+
+
+PRUNE_DANGLING_SQL = f"""WITH clustered AS ({FILTER_CITATIONS_SQL})
+SELECT uid, cited_uid FROM clustered WHERE cited_uid IN (SELECT uid FROM clustered)
+   OR cited_uid IN (SELECT cited_uid FROM clustered GROUP BY cited_uid HAVING count(*) >= 2)"""
+
+
+def prune_dangling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clustered network without the papers that its restriction to clustered papers left dangling."""
+    return E.prune_once(RoundStore(spark, "clustered").put(clustered_network(spark, tables_dir)))
+
+
+ATTACH_CLUSTERS_SQL = f"""WITH {KEPT_PAPERS}, {CLUSTER_BY_NAME}
+SELECT k.uid, k.shard, k.title, k.pub_date, k.doi, k.title_source, k.subject_extended, k.subject_traditional,
+       k.doc_type, k.exported_at, c.node_id, c.cl, c.cl_top, c.flow
+FROM kept k LEFT JOIN cl_rows c ON c.node_name = k.uid"""
+
+
+def attach_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole raw record kept per paper id with its cluster columns, null for unclustered papers."""
+    papers = P.kept_paper_rows(paper_records(spark, tables_dir))
+    return P.attach_clusters(papers, cluster_assignments(spark, tables_dir)).select(*papers.columns, "node_id", "cl", "cl_top", "flow")
 
 
 PARSE_PUB_DATE_SQL = f"SELECT uid, shard, pub_date, {parsed_date('pub_date')} AS parsed FROM paper_records"
@@ -137,7 +183,6 @@ RENAME_COLUMN_SQL = "SELECT node_id, node_name AS uid, cl, cl_top, flow FROM clu
 
 def rename_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster rows with the node name under the paper key's name, ready to join papers."""
-    from citeweave.sources.tables import cluster_assignments
     return cluster_assignments(spark, tables_dir).withColumnRenamed("node_name", "uid")
 
 

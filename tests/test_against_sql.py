@@ -21,6 +21,10 @@ CASES = [
     ("building_blocks", "cited_more_than_once", "CITED_MORE_THAN_ONCE_SQL"),
     ("building_blocks", "union_distinct_ids", "UNION_DISTINCT_IDS_SQL"),
     ("building_blocks", "dedupe_by_key", "DEDUPE_BY_KEY_SQL"),
+    ("building_blocks", "restrict_to_keys", "RESTRICT_TO_KEYS_SQL"),
+    ("building_blocks", "induced_subgraph", "INDUCED_SUBGRAPH_SQL"),
+    ("building_blocks", "prune_dangling", "PRUNE_DANGLING_SQL"),
+    ("building_blocks", "attach_clusters", "ATTACH_CLUSTERS_SQL"),
     ("building_blocks", "parse_pub_date", "PARSE_PUB_DATE_SQL"),
     ("building_blocks", "drop_unclustered", "DROP_UNCLUSTERED_SQL"),
     ("building_blocks", "network_summary", "NETWORK_SUMMARY_SQL"),

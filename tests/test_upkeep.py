@@ -128,3 +128,18 @@ def test_storage_that_can_concatenate_files_joins_them_itself(spark):
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     join_files(spark, Storage(), [path(f"/parts/{k}") for k in range(3)], path("/network.net"))
     assert Storage.calls == [("concat", "/parts/0", ["/parts/1", "/parts/2"]), ("rename", "/parts/0", "/network.net")]
+
+
+def test_components_spread_the_edges_of_a_hot_node(spark, monkeypatch):
+    """A star around the largest node and a chain: the star's edges share one key in both steps."""
+    from citeweave.operators import components
+    from citeweave.operators.frames import RoundStore
+    spread = []
+    join = components.join_heavy
+    monkeypatch.setattr(components, "join_heavy", lambda rows, dim, key, heavy, **o: spread.append(heavy) or join(rows, dim, key, heavy, **o))
+    star = [(1000, leaf) for leaf in range(100, 160)]
+    links = spark.createDataFrame(star + [(1, 2), (2, 3), (5, 5), (None, 7)], "a long, b long")
+    found = components.connected_components(links, RoundStore(spark, "star"), hot_rows=20)
+    got = {r["node"]: r["component"] for r in found.collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 1000: 100} | {leaf: 100 for leaf in range(100, 160)}
+    assert [1000] in spread and [100] in spread
