@@ -168,6 +168,23 @@ def test_embedding_links_equal_all_pairs(spark):
     assert link_embeddings(spark, vectors.limit(0)).count() == 0
 
 
+def test_connecting_links_keep_every_group_and_stay_few():
+    from citeweave.llm.embedding_duplicates import _spanning
+    draws = np.random.default_rng(4)
+    for density in (0, 0.02, 0.1, 1):
+        linked = draws.random((40, 30)) < density
+        i, j = _spanning(linked)
+        assert linked[i, j].all() and len(i) <= max(0, linked.any(axis=1).sum() + linked.any(axis=0).sum() - 1)
+
+        def groups(pairs):
+            of = list(range(70))
+            for a, b in pairs:
+                of = [of[a] if x == of[b + 40] else x for x in of]
+            return {frozenset(k for k in range(70) if of[k] == x) for x in of}
+
+        assert groups(zip(i, j)) == groups(zip(*np.nonzero(linked)))
+
+
 def test_languages_on_held_out_documents(spark, sf001):
     from citeweave.llm.language_id import identify_languages
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
