@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 # Rows of ids or short lists that a join may broadcast; more of them take the shuffle join.
 BROADCAST_ROWS = 1_000_000
@@ -21,6 +21,21 @@ def join_few(rows: DataFrame, few: DataFrame, key: str, how: str) -> DataFrame:
     return rows.join(F.broadcast(few) if short else few, key, how)
 
 
+def row_identity(doc_id: Column | str = "doc_id", text_id: Column | str = "text_id") -> Column:
+    """What tells documents apart that share an id or have none: the id, if there is one, and a hash of the text."""
+    doc_id = F.col(doc_id) if isinstance(doc_id, str) else doc_id
+    text_id = F.col(text_id) if isinstance(text_id, str) else text_id
+    return F.struct(doc_id.isNull().alias("no_id"), F.coalesce(doc_id.cast("long"), F.lit(0)).alias("doc_id"), text_id.alias("text_id"))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores in front if ``rows`` has such a column."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
     """Regroup a partition sorted by ``key`` so that no key spans two frames.
 

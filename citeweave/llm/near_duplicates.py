@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from citeweave.operators.components import connected_components
-from citeweave.llm.frames import join_few, sorted_runs
+from citeweave.llm.frames import join_few, row_identity, sorted_runs
 from citeweave.llm.shingles import MinHasher, shingle_set
 from citeweave.operators.frames import RoundStore
 
@@ -34,11 +34,6 @@ _MEMBER = ("block long, band int, set_id long, component long, minor boolean, n_
            "buckets array<long>")
 
 
-def _row() -> Column:
-    """A row's identity: its id, and a hash of its text where rows share an id or have none."""
-    return F.struct(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text_id").alias("row")
-
-
 def _rank() -> Column:
     """Orders rows by doc_id, then by text; rows without a doc_id come last."""
     return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_id")
@@ -172,19 +167,23 @@ def _similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(left) + len(right) - both)
 
 
-def _hashed_blocks(members: DataFrame) -> DataFrame:
-    """Each bucket's members dealt into blocks by hash; every class is its own component."""
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+def _hashed_blocks(members: DataFrame, store: RoundStore) -> DataFrame:
+    """Each bucket's members dealt into blocks by hash; every class is its own component.
+
+    The sizes are a written table, so that Spark can split the join at a very large bucket.
+    """
+    sizes = store.put(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")), pin=True)
     part = F.pmod(F.xxhash64("set_id", "bucket"), F.ceil(F.col("n") / BLOCK))
     return (members.join(sizes, "bucket").withColumn("block", F.xxhash64("bucket", part))
             .withColumn("component", F.col("set_id")).withColumn("minor", F.lit(True)))
 
 
-def _crossing_blocks(members: DataFrame) -> DataFrame:
+def _crossing_blocks(members: DataFrame, store: RoundStore) -> DataFrame:
     """Blocks that together hold every pair of members of different components of a bucket.
 
     Members of a bucket's largest component (``minor`` false) needn't meet each other, so the
-    rows repeat only for each block of the other members.
+    rows repeat only for each block of the other members.  The plan of the buckets is a written
+    table, so that Spark can split the join at a very large one.
     """
     per = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
     top = (per.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("all"))
@@ -192,7 +191,7 @@ def _crossing_blocks(members: DataFrame) -> DataFrame:
            .select("bucket", F.col("top.component").alias("main"),
                    F.ceil(F.col("top.n") / BLOCK).alias("mains"),
                    F.ceil((F.col("all") - F.col("top.n")) / BLOCK).alias("minors")))
-    dealt = members.join(top, "bucket").withColumn("minor", F.col("component") != F.col("main"))
+    dealt = members.join(store.put(top, pin=True), "bucket").withColumn("minor", F.col("component") != F.col("main"))
     own = F.pmod(F.xxhash64("set_id"), F.when(F.col("minor"), F.col("minors")).otherwise(F.col("mains")))
     one = F.lit(1).cast("long")
     small = (F.col("minors") == 1) & (F.col("mains") == 1)
@@ -212,7 +211,7 @@ def _by_block(rows: DataFrame, *more: str) -> DataFrame:
 def _texts_of(ids: DataFrame, classes: DataFrame, docs: DataFrame, store: RoundStore) -> DataFrame:
     """set_id and one of its texts for the given set ids."""
     rows = store.put(ids.distinct().join(classes.select("set_id", "row"), "set_id"))
-    return (join_few(_texts(docs).select(_row(), "text"), rows, "row", "inner")
+    return (join_few(_texts(docs).select(row_identity().alias("row"), "text"), rows, "row", "inner")
             .groupBy("set_id").agg(F.first("text").alias("text")))  # repeated rows give one text
 
 
@@ -251,36 +250,34 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, thresh
     # one row stands for each class
     classes = store.put(
         signed.where("set_id is not null").groupBy("set_id")
-        .agg(F.min(_rank()).alias("first"), F.min(_row()).alias("row"), F.min("n_shingles").alias("n_shingles"),
+        .agg(F.min(_rank()).alias("first"), F.min(row_identity()).alias("row"), F.min("n_shingles").alias("n_shingles"),
              F.min("signature").alias("signature"), F.min("buckets").alias("buckets")), pin=True)
     all_members = classes.select("set_id", F.posexplode("buckets").alias("band", "bucket"))
-    shared = (all_members.groupBy("bucket").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
-              .where("a <> b").select("bucket"))
+    shared = store.put(all_members.groupBy("bucket").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
+                       .where("a <> b").select("bucket"), pin=True)
     members = store.put(all_members.join(shared, "bucket")
                         .join(classes.select("set_id", "n_shingles", "signature", "buckets"), "set_id"), pin=True)
 
-    pairs = store.put(_by_block(_hashed_blocks(members)).mapInPandas(_best_partners(threshold), "a long, b long")
+    pairs = store.put(_by_block(_hashed_blocks(members, store)).mapInPandas(_best_partners(threshold), "a long, b long")
                       .distinct(), pin=True)
     texts = _texts_of(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")), classes, docs, store)
     links = store.put(_confirm(pairs, texts, width, threshold), pin=True)
     labels = connected_components(links, store).withColumnRenamed("node", "set_id")
 
     labelled = members.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    still_open = store.put(_by_block(_crossing_blocks(labelled), "buckets")
+    still_open = store.put(_by_block(_crossing_blocks(labelled, store), "buckets")
                            .mapInPandas(_open_members(threshold), _MEMBER), pin=True)
     texts = _texts_of(still_open.select("set_id"), classes, docs, store)
     more = store.put(_by_block(still_open.join(texts, "set_id"), "buckets", "text")
                      .mapInPandas(_confirmed_links(width, threshold), "a long, b long"), pin=True)
     labels = connected_components(links.unionByName(more), store).withColumnRenamed("node", "set_id")
 
-    of_class = (classes.select("set_id").join(labels, "set_id", "left")
-                .withColumn("component", F.coalesce("component", "set_id")))
-    survivors = (classes.select("set_id", "first").join(of_class, "set_id")
-                 .groupBy("component").agg(F.min("first").alias("survivor")))
+    of_class = store.put(classes.select("set_id", "first").join(labels, "set_id", "left")
+                         .withColumn("component", F.coalesce("component", "set_id")), pin=True)
+    survivors = store.put(of_class.groupBy("component").agg(F.min("first").alias("survivor")), pin=True)
     named = of_class.join(survivors, "component").select("set_id", "survivor")
     alone = F.col("set_id").isNull()
-    survives = ((F.coalesce("doc_id", F.lit(-1)) == F.coalesce("survivor.doc_id", F.lit(-1)))
-                & (F.col("text_id") == F.col("survivor.text_id")))
+    survives = (F.col("doc_id").eqNullSafe(F.col("survivor.doc_id")) & (F.col("text_id") == F.col("survivor.text_id")))
     return store.finish(signed.join(named, "set_id", "left")
                         .select("doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("survivor.doc_id")).alias("component_id"),
                                 (alone | survives).alias("kept"), "text_id"))

@@ -16,7 +16,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from citeweave.llm.frames import join_few
+from citeweave.llm.frames import join_few, row_identity, unused_name
 from citeweave.operators.frames import RoundStore
 
 KINDS = ("assign", "access", "hex", "bare")        # order of spans that start together
@@ -93,19 +93,19 @@ def scan_secrets(spark: SparkSession, docs: DataFrame, owner: str = "source", re
                        F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"))
     found = store.put(rows.mapInPandas(_scan, _FOUND), pin=True)
     each = found.where(F.size("spans") > 0).select("doc_id", "text_id", "owner", "repository", F.inline("spans"))
-    # distinct (value, repository, owner) first, so that a value everyone holds stays spread out
-    held = (each.select("value", "owner", "repository").distinct()
-            .groupBy("value", "owner").agg(F.count(F.lit(1)).alias("repositories"))
-            .groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")))
+    # distinct (value, repository, owner) first, so that a value everyone holds stays spread out; the
+    # counts are a written table, so that Spark can split the join at such a value
+    held = store.put(each.select("value", "owner", "repository").distinct()
+                     .groupBy("value", "owner").agg(F.count(F.lit(1)).alias("repositories"))
+                     .groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")), pin=True)
     judged = (each.join(held, "value").withColumn("live", F.col("owners") < example_owners)
               .where(F.col("live") | (F.col("kind") < KINDS.index("bare"))))
     spans = (judged.select("doc_id", "text_id", F.struct("start", "kind", "end", "live", "owners", "repositories").alias("span")).distinct()
              .groupBy("doc_id", "text_id").agg(F.array_sort(F.collect_list("span")).alias("judged")))
-    key = F.struct(F.coalesce("doc_id", F.lit(-1)), "text_id")
     name = F.array(*map(F.lit, KINDS))
     return store.finish(
-        found.drop("spans").withColumn("row", key)
-        .join(spans.select(key.alias("row"), "judged"), "row", "left")
+        found.drop("spans").withColumn("row", row_identity())
+        .join(spans.select(row_identity().alias("row"), "judged"), "row", "left")
         .select("doc_id", "text_id", "n_assign", "n_access", "n_hex", "base_sha256",
                 F.transform(F.coalesce("judged", F.array().cast(_JUDGED)),
                             lambda s: F.struct(F.get(name, s["kind"]).alias("kind"), s["start"].alias("start"),
@@ -115,12 +115,11 @@ def scan_secrets(spark: SparkSession, docs: DataFrame, owner: str = "source", re
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, mark: str = "[SECRET]", **options) -> DataFrame:
     """``docs`` with every live-looking secret replaced by ``mark``; copied examples stay."""
-    live = scan_secrets(spark, docs, **options).select(
-        F.struct(F.coalesce("doc_id", F.lit(-1)), "text_id").alias("_row"), F.filter("spans", lambda s: s["live"]).alias("_spans"))
-    live = live.where(F.size("_spans") > 0).distinct()
-    keyed = docs.withColumn("_row", F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), F.xxhash64("text")))
-    joined = join_few(keyed, live, "_row", "left")
-    return joined.withColumn("text", _cut("text", "_spans", mark)).select(*docs.columns)
+    row, spans = unused_name(docs, "_row"), unused_name(docs, "_spans")
+    live = scan_secrets(spark, docs, **options).select(row_identity().alias(row), F.filter("spans", lambda s: s["live"]).alias(spans))
+    live = live.where(F.size(spans) > 0).distinct()
+    keyed = docs.withColumn(row, row_identity(text_id=F.xxhash64("text")))
+    return join_few(keyed, live, row, "left").withColumn("text", _cut("text", spans, mark)).select(*docs.columns)
 
 
 def _cut(text: str, spans: str, mark: str) -> Column:

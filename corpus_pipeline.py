@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from citeweave.llm.decontamination import find_benchmark_passages
-from citeweave.llm.frames import join_few
+from citeweave.llm.frames import join_few, row_identity, unused_name
 from citeweave.llm.language_id import identify_languages
 from citeweave.llm.mixing import mix_sources
 from citeweave.llm.near_duplicates import near_duplicates
@@ -17,9 +17,11 @@ from citeweave.llm.secrets import redact_secrets
 from citeweave.operators.frames import RoundStore
 
 
-def _row() -> F.Column:
-    """A document's identity; the text tells rows apart that share an id or have none."""
-    return F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.xxhash64("text").alias("text_id"))
+def _listed(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """The documents whose identity is (``left_semi``) or isn't (``left_anti``) in column row of ``rows``."""
+    key = unused_name(docs, "_row")
+    keyed = docs.withColumn(key, row_identity(text_id=F.xxhash64("text")))
+    return join_few(keyed, rows.select(F.col("row").alias(key)), key, how).select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -33,29 +35,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
     found = store.put(identify_languages(docs))
     least = found.where("held_out and agrees").agg(F.percentile_approx("score", 0.001, 100_000)).first()[0] or 0.0
     rejected = store.put(found.where(~F.col("has_letter") | (F.col("score") < least))
-                         .select(F.struct(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text_id").alias("_row")).distinct())
-    return join_few(docs.withColumn("_row", _row()), rejected, "_row", "left_anti").select(*docs.columns)
+                         .select(row_identity().alias("row")).distinct())
+    return _listed(docs, rejected, "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id and text hash."""
     store = RoundStore(spark, "dropped-duplicates")
     groups = near_duplicates(spark, docs)
-    row = F.struct(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text_id").alias("_row")
+    row = row_identity().alias("row")
     dropped = store.put(groups.where(~F.col("kept")).select(row).distinct())
-    repeated = store.put(groups.where("kept").groupBy(row).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_row"))
-    kept = join_few(docs.withColumn("_row", _row()), dropped, "_row", "left_anti")
-    single = join_few(kept, repeated, "_row", "left_anti")
-    once = join_few(kept, repeated, "_row", "left_semi").dropDuplicates(["_row"])
-    return single.unionByName(once).select(*docs.columns)
+    repeated = store.put(groups.where("kept").groupBy(row).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("row"))
+    kept = _listed(docs, dropped, "left_anti")
+    key = unused_name(docs, "_text")
+    once = (_listed(kept, repeated, "left_semi").withColumn(key, F.xxhash64("text")).dropDuplicates(["doc_id", key]).select(*docs.columns))
+    return _listed(kept, repeated, "left_anti").unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
     store = RoundStore(spark, "benchmark-leaks")
     found = find_benchmark_passages(spark, docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    leaks = store.put(found.select(F.struct(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text_id").alias("_row")).distinct())
-    return join_few(docs.withColumn("_row", _row()), leaks, "_row", "left_anti").select(*docs.columns)
+    leaks = store.put(found.select(row_identity().alias("row")).distinct())
+    return _listed(docs, leaks, "left_anti")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

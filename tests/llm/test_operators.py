@@ -77,6 +77,16 @@ def test_one_near_copy_stays_without_or_with_shared_ids(spark):
     assert sorted(str(r["doc_id"]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == ["5", "9", "None"]
 
 
+def test_a_missing_id_is_no_id_of_another_document(spark):
+    import corpus_pipeline
+    text = f"{_prose(random.Random(5), 40)} {KEY}"
+    docs = _docs(spark, [(-1, text, "en", "a"), (None, text, "en", "a")]).selectExpr("*", "7 AS _row", "'x' AS _spans", "'y' AS _text")
+    one = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert [(r["doc_id"], r["_row"], r["_spans"], r["_text"]) for r in one] == [(-1, 7, "x", "y")]
+    hidden = corpus_pipeline.hide_secrets(spark, docs, "").collect()
+    assert [(r["text"].endswith(" [SECRET]"), r["_row"], r["_spans"]) for r in hidden] == [(True, 7, "x")] * 2
+
+
 def test_mix_meets_targets_and_repeats(spark):
     from citeweave.llm.mixing import mix_sources
     rng = random.Random(1)
