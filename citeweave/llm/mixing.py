@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from citeweave.llm.frames import whole_groups
 from citeweave.operators.frames import RoundStore
-from citeweave.operators.graph import dense_index
+from citeweave.operators.numbering import dense_index
 
 GROUP_ROWS = 20_000        # documents rounded together at the first level
 FAN_IN = 64                # leftover groups that meet at each later level
