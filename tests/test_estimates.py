@@ -129,3 +129,9 @@ def test_map_equation_codelength_matches_direct_formula(spark, sf0001):
     assert got["n_modules"] == len(flows)
     assert abs(got["codelength"] - want) <= 1e-3 * abs(want)
     assert abs(got["one_module_codelength"] + sum(f(x) for x in p)) <= 1e-3 * abs(sum(f(x) for x in p))
+
+
+def test_token_frequency_keeps_no_group_per_paper(spark, sf0001):
+    from citeweave.plans.title_reports import title_token_frequency
+    plan = title_token_frequency(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [token" in line and "uid" in line]
