@@ -8,10 +8,10 @@ from citeweave.operators.frames import RoundStore
 from citeweave.operators.joins import join_split_hot
 
 
-def _profiles(edges: DataFrame, members: DataFrame, hot: DataFrame | None, src: str, dst: str) -> DataFrame:
-    """(i, k, n): citations from ids of cluster i to ids of cluster k."""
-    cited = join_split_hot(edges, members.toDF(dst, "k"), dst, hot=hot)
-    return cited.join(members.toDF(src, "i"), src).groupBy("i", "k").agg(F.count(F.lit(1)).cast("double").alias("n"))
+def _profiles(papers: DataFrame, members: DataFrame, src: str) -> DataFrame:
+    """(i, k, n): citations from ids of cluster i to ids of cluster k, from each paper's references by cluster."""
+    return papers.join(members.toDF(src, "i"), src).select("i", F.inline("clusters").alias("k", "n")) \
+        .groupBy("i", "k").agg(F.sum("n").cast("double").alias("n"))
 
 
 def _likeness(pairs: DataFrame, profiles: DataFrame, store: RoundStore) -> DataFrame:
@@ -44,7 +44,7 @@ def reference_diversity(edges: DataFrame, members: DataFrame, hot: DataFrame | N
     later = lambda a, at: F.transform(F.slice("clusters", at + 2, F.size("clusters")), lambda b: F.struct(
         a["cluster"].alias("i"), b["cluster"].alias("j"), (a["n"] * b["n"]).alias("weight")))
     both = papers.select(src, F.explode(F.flatten(F.transform("clusters", later))).alias("pair")).select(src, "pair.*")
-    profiles = store.put(_profiles(edges, members, hot, src, dst), pin=True)
+    profiles = store.put(_profiles(papers, members, src), pin=True)
     likeness = store.put(_likeness(both.select("i", "j").distinct(), profiles, store), pin=True)      # written, so that a frequent pair's rows can be split
     apart = 1 - F.least(F.coalesce("s", F.lit(0.0)), F.lit(1.0))
     spread = both.join(likeness, ["i", "j"], "left").groupBy(src).agg(F.sum(F.col("weight") * apart).alias("spread"))
