@@ -1,9 +1,9 @@
 """Find licence notices in documents with a trained paragraph classifier.
 
 Logistic regression on hashed word n-grams tells licence families and ordinary prose apart.  A
-family counts only above a probability that a bounded sample of the corpus' own paragraphs stays
-under, and a comparison with the family's notices confirms it.  Everything runs as DataFrame
-expressions and Spark's own ML stages.
+family counts only above a probability that the corpus' own sentences with such words, but without
+a notice, stay under, and a comparison with the family's notices confirms it.  All of these sentences
+train and calibrate the classifier.  Everything runs as DataFrame expressions and Spark's own ML stages.
 """
 
 from __future__ import annotations
@@ -63,11 +63,8 @@ PROSE = ("The driver showed his license to the officer.", "The terms of the cont
          "She asked for permission to use the source of the quotation.", "A copy of the book is in the general library.",
          "The museum grants free entry to any person under ten.", "Version 2.0 of the plan was released in May.",
          "The new law on copyright was debated for years.", "This program starts at eight and is free of charge.")
-# Paragraphs with these words may be notices in other wording, so they don't train the unknown class.
-NOTICE_WORDS = r"(?i)licen[cs]e|permission|redistribut"
 BUCKETS = 2**15
-SAMPLE = 3000             # corpus paragraphs that train and calibrate the unknown class
-CALIBRATION = 0.999       # share of that sample that must stay under the probability of a notice
+CALIBRATION = 0.999       # share of the sentences without a notice that must stay under the probability of one
 MIN_SHARED = 0.5          # share of a notice's word pairs that a sentence must hold
 # A line break within a sentence: the line has 20 characters or more and no closing mark, and the next one isn't
 # blank.  The comment mark that starts the next line goes with it.
@@ -141,11 +138,22 @@ def find_licenses(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.struct(F.lit(text).alias("paragraph"), F.lit(float(families.index(family))).alias("label")) for family, text in texts]))))
     notices = [(families[int(row["label"])], row["_pairs"]) for row in known.where(F.col("label") < len(NAMES)).collect()]
     telling = telling_pairs(notices)
-    # a bounded sample of first lines for the unknown class, written since training reads it often
-    prose = RoundStore(spark, "licence-prose").put(
-        docs.where("text is not null").select(F.xxhash64("doc_id").alias("order"), F.regexp_extract("text", r"^[^\n]{1,400}", 0).alias("paragraph"))
-        .where(~F.col("paragraph").rlike(NOTICE_WORDS) & ~F.lower("paragraph").rlike(telling)).orderBy("order", "paragraph").limit(SAMPLE).select("paragraph"))
-    unknown = _with_grams(prose).withColumn("label", F.lit(float(len(NAMES)))).withColumn("weight", F.lit(0.02))
+    candidates = (paragraphs_of(docs.where(F.lower("text").rlike(telling))).where(F.lower("paragraph").rlike(telling))
+                  .select("doc_id", "position", F.posexplode(F.split("paragraph", SENTENCE_END)).alias("sentence", "paragraph"))
+                  .where(F.lower("paragraph").rlike(telling)))
+    by_family = {name: F.array(*[F.struct(F.array(*map(F.lit, pairs)).alias("pairs"), F.array(*map(F.lit, naming)).alias("naming"))
+                                 for (family, pairs), naming in zip(notices, naming_pairs(notices)) if family == name and naming]) for name in NAMES}
+
+    def shared(entries: Column) -> Column:
+        return F.array_max(F.transform(entries, lambda notice: F.when(
+            F.arrays_overlap(notice["naming"], "_pairs"), F.size(F.array_intersect(notice["pairs"], "_pairs")) / F.size(notice["pairs"]))))
+
+    # written, since training reads them often; those that no family can confirm are the unknown class
+    asked = RoundStore(spark, "licence-sentences").put(_with_grams(candidates).withColumn(
+        "_possible", F.coalesce(shared(F.flatten(F.array(*by_family.values()))) >= MIN_SHARED, F.lit(False))))
+    others = asked.where("not _possible").select("paragraph", "_words", "_pairs", "_grams")
+    weight = min(1.0, len(texts) / max(others.count(), 1))       # together they weigh no more than the known texts
+    unknown = others.withColumn("label", F.lit(float(len(NAMES)))).withColumn("weight", F.lit(weight))
     tf = HashingTF(inputCol="_grams", outputCol="_features", numFeatures=BUCKETS, binary=True)
     fit = LogisticRegression(featuresCol="_features", probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction",
                              weightCol="weight", regParam=0.003, maxIter=40, family="multinomial")
@@ -156,16 +164,9 @@ def find_licenses(spark: SparkSession, docs: DataFrame) -> DataFrame:
         return model.transform(frame).withColumn("probability", F.array_max(share)).withColumn(
             "family", F.get(F.array(*map(F.lit, NAMES)), F.array_position(share, F.array_max(share)).cast("int") - 1))
 
-    usual = best(unknown).agg(F.percentile("probability", F.lit(CALIBRATION))).first()[0] or 0.0
-    by_family = F.create_map(*[x for name in NAMES for x in (F.lit(name), F.array(*[
-        F.struct(F.array(*map(F.lit, pairs)).alias("pairs"), F.array(*map(F.lit, naming)).alias("naming"))
-        for (family, pairs), naming in zip(notices, naming_pairs(notices)) if family == name and naming]))])
-    shared = F.array_max(F.transform(by_family[F.col("family")], lambda notice: F.when(
-        F.arrays_overlap(notice["naming"], "_pairs"), F.size(F.array_intersect(notice["pairs"], "_pairs")) / F.size(notice["pairs"]))))
-    candidates = (paragraphs_of(docs.where(F.lower("text").rlike(telling))).where(F.lower("paragraph").rlike(telling))
-                  .select("doc_id", "position", F.posexplode(F.split("paragraph", SENTENCE_END)).alias("sentence", "paragraph"))
-                  .where(F.lower("paragraph").rlike(telling)))
-    return (best(_with_grams(candidates)).where(F.col("probability") > F.lit(max(usual, 0.3))).withColumn("shared", shared)
+    usual = best(unknown).agg(F.percentile_approx("probability", CALIBRATION, 100_000)).first()[0] or 0.0
+    of_family = F.create_map(*[x for name, entries in by_family.items() for x in (F.lit(name), entries)])[F.col("family")]
+    return (best(asked.where("_possible")).where(F.col("probability") > F.lit(max(usual, 0.3))).withColumn("shared", shared(of_family))
             .where(F.col("shared") >= MIN_SHARED).select("doc_id", "position", "sentence", "family", "probability", "shared", "paragraph"))
 
 

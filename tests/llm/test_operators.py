@@ -348,3 +348,12 @@ def test_pipeline_on_odd_documents(spark, odd_dir):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, odd_dir).columns == docs.columns
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
+
+
+def test_ordinary_text_does_not_sway_licence_probabilities(spark):
+    from citeweave.llm.licenses import find_licenses
+    notice = [(1, "Released under the MIT License.")]
+    prose = [(k, f"Chapter {k} tells of released birds under grey skies.") for k in range(2, 60)]       # made up for the test
+    few, many = (find_licenses(spark, spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "family", "probability").collect()
+                 for rows in (notice, notice + prose))
+    assert few == many and few[0]["family"] == "MIT"
